@@ -32,17 +32,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
 
     Iterative jobs cut their lineage there and streaming jobs keep their
-    state under it, so it must be a folder every executor can reach.
+    state under it, so it must be a folder every executor can reach. When the
+    session names none, a folder below the session's warehouse directory
+    (``spark.sql.warehouse.dir``, shared storage on a cluster) is used.
     """
     root = spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
-    return root
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_trendlink_checkpoints"
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
