@@ -26,3 +26,39 @@ CASES = [
 @pytest.mark.parametrize("mod,name,sql", CASES, ids=[c[1] for c in CASES])
 def test_matches_reference_sql(spark, sf001, duck001, mod, name, sql):
     assert_same(getattr(mod, name)(spark, sf001), duck001, sql, digits=9)
+
+
+def test_burst_forecast_beats_last_window(spark, sf001, duck001):
+    rows = windows.burst_forecast(spark, sf001).collect()
+    assert len(rows) == 50 and all(r.predicted >= 0 for r in rows)
+    last = duck001.execute("""
+        SELECT max(floor(epoch_us("timestamp") / 600000000)::BIGINT) FROM stream_records
+        WHERE topic = 'news'""").fetchone()[0]
+    prev = dict(duck001.execute(f"""
+        SELECT word, count(*) FROM (
+          SELECT unnest(regexp_extract_all(regexp_replace(CAST(value AS VARCHAR), '\\\\x[0-9A-F]{{2}}', ' ', 'g'),
+                                           '[A-Za-z0-9_]+')) AS word
+          FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM stream_records)
+          WHERE topic = 'news' AND floor(epoch_us("timestamp") / 600000000)::BIGINT = {last - 1})
+        GROUP BY word""").fetchall())
+    ours = sum(abs(r.predicted - r.actual) for r in rows)
+    naive = sum(abs(prev.get(r.word, 0) - r.actual) for r in rows)
+    assert ours <= naive
+
+
+def test_event_time_trend_without_lateness_limit_keeps_every_record(spark, sf001, duck001):
+    from trendlink.plans.words import _DISTINCT_RECORDS_SQL
+
+    sql = f"""WITH {_DISTINCT_RECORDS_SQL},
+    c AS (SELECT to_timestamp(floor(epoch("timestamp") / 60) * 60) AS window_start, word, count(*) AS n
+          FROM word_rows WHERE topic = 'tweets' GROUP BY ALL)
+    SELECT * FROM (SELECT window_start, row_number() OVER (PARTITION BY window_start
+                                                           ORDER BY n DESC, word)::INT AS rank, word, n
+                   FROM c) WHERE rank <= 10"""
+    assert_same(windows.event_time_window_trend(spark, sf001, delay_seconds=10 ** 9), duck001, sql)
+
+
+def test_event_time_trend_drops_late_records(spark, sf001):
+    strict = windows.event_time_window_trend(spark, sf001, delay_seconds=0)
+    loose = windows.event_time_window_trend(spark, sf001, delay_seconds=10 ** 9)
+    assert strict.groupBy().sum("n").first()[0] < loose.groupBy().sum("n").first()[0]

@@ -52,29 +52,33 @@ def partition_audit(spark: SparkSession, base_dir: str) -> DataFrame:
                         "min_ts", "max_ts", "null_values", "null_keys")
 
 
-def out_of_order_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records stamped earlier than some record before them in their
-    partition, with how late they are in whole milliseconds.
-
-    The running maximum of earlier timestamps is computed in two levels so no
-    task holds a whole partition: offsets are cut into chunks, a small table
-    of chunk maxima gives the maximum of all earlier chunks, and a window
-    inside each chunk supplies the rest."""
-    recs = distinct_records(stream_records(spark, base_dir), ["timestamp"]).withColumn(
-        "chunk", F.floor(F.col("offset") / OFFSET_CHUNK))
+def with_prior_max_time(recs: DataFrame) -> DataFrame:
+    """Add ``prior_max``: the latest timestamp among records with a smaller
+    offset in the same topic partition (null for the first record).
+
+    Computed in two levels so no task holds a whole partition: offsets are
+    cut into chunks, a small table of chunk maxima gives the maximum of all
+    earlier chunks, and a window inside each chunk supplies the rest."""
     part = ["topic", "partition"]
-    chunk_max = recs.groupBy(*part, "chunk").agg(F.max("timestamp").alias("chunk_max"))
-    before = chunk_max.select(*part, "chunk", F.max("chunk_max").over(
-        Window.partitionBy(*part).orderBy("chunk")
-        .rowsBetween(Window.unboundedPreceding, -1)).alias("prefix_max"))
+    recs = recs.withColumn("_chunk", F.floor(F.col("offset") / OFFSET_CHUNK))
+    chunk_max = recs.groupBy(*part, "_chunk").agg(F.max("timestamp").alias("_chunk_max"))
+    before = chunk_max.select(*part, "_chunk", F.max("_chunk_max").over(
+        Window.partitionBy(*part).orderBy("_chunk")
+        .rowsBetween(Window.unboundedPreceding, -1)).alias("_prefix_max"))
     inner = F.max("timestamp").over(
-        Window.partitionBy(*part, "chunk").orderBy("offset")
+        Window.partitionBy(*part, "_chunk").orderBy("offset")
         .rowsBetween(Window.unboundedPreceding, -1))
-    with_inner = recs.withColumn("inner_max", inner)
-    joined = with_inner.join(before, [*part, "chunk"])
-    prev_max = F.greatest(F.col("inner_max"), F.col("prefix_max"))
-    late = joined.where(prev_max > F.col("timestamp"))
-    lateness = F.floor((F.unix_micros(prev_max) - F.unix_micros(F.col("timestamp"))) / 1000)
+    return (recs.withColumn("_inner_max", inner).join(before, [*part, "_chunk"])
+            .withColumn("prior_max", F.greatest("_inner_max", "_prefix_max"))
+            .drop("_chunk", "_inner_max", "_prefix_max"))
+
+
+def out_of_order_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records stamped earlier than some record before them in their
+    partition, with how late they are in whole milliseconds."""
+    recs = with_prior_max_time(distinct_records(stream_records(spark, base_dir), ["timestamp"]))
+    late = recs.where(F.col("prior_max") > F.col("timestamp"))
+    lateness = F.floor((F.unix_micros("prior_max") - F.unix_micros(F.col("timestamp"))) / 1000)
     return late.select("topic", "partition", "offset", "timestamp",
                        lateness.cast("long").alias("lateness_ms"))
 

@@ -195,3 +195,72 @@ s AS (SELECT c.w, c.word, (c.n / t.total) * ln(m.m / d.df) AS score
 SELECT make_timestamp(w * 600000000) AS window_start, rank, word, score FROM (
   SELECT w, row_number() OVER (PARTITION BY w ORDER BY score DESC, word)::INT AS rank, word, score
   FROM s WHERE score > 0) WHERE rank <= 10""")
+
+
+def event_time_window_trend(spark: SparkSession, base_dir: str, window_seconds: int = 60,
+                            delay_seconds: int = 600) -> DataFrame:
+    """Top 10 tweets words per one-minute event-time window, dropping records
+    that arrive later than a watermark, as a live stream would.
+
+    Records arrive in offset order within each partition; the watermark at a
+    record is the latest timestamp seen before it in its partition minus
+    ``delay_seconds``, and a record stamped before its watermark is dropped
+    (a streaming aggregation with ``withWatermark`` drops such rows too).
+    Returns (window_start, rank, word, n)."""
+    from trendlink.plans.stream_audit import with_prior_max_time
+
+    recs = distinct_records(select_topics(stream_records(spark, base_dir), ["tweets"]),
+                            ["timestamp", "value"])
+    timely = with_prior_max_time(recs).where(
+        F.col("prior_max").isNull()
+        | (F.unix_micros("timestamp") >= F.unix_micros("prior_max") - delay_seconds * 1_000_000))
+    toks = topic_words(timely, None, window_seconds)
+    counts = count_words(toks, by=["batch_id"])
+    return _ranked(counts, ["batch_id"]).select(
+        bucket_id_to_start("batch_id", window_seconds).alias("window_start"), "rank", "word", "n")
+
+
+def burst_forecast(spark: SparkSession, base_dir: str, minutes: int = 10,
+                   top: int = 50, burst: float = 1.5) -> DataFrame:
+    """Forecast the count of the ``top`` most frequent news words in the
+    latest 10-minute window L from the windows before it.
+
+    Counts move in bursts: a window now and then holds about twice the usual
+    level and the next falls back. The forecast is the last window's count
+    (a random walk), except when that window was itself a burst - more than
+    ``burst`` times the median of the last five windows - in which case the
+    median, the word's usual level, is forecast instead. Only windows before
+    L are used.
+    Returns (word, predicted, actual)."""
+    secs = minutes * 60
+    counts = count_words(topic_words(stream_records(spark, base_dir), ["news"], secs),
+                         by=["batch_id"])
+    news_w = (distinct_records(select_topics(stream_records(spark, base_dir), ["news"]),
+                               ["timestamp"])
+              .select(bucket_id("timestamp", secs).alias("w")))
+    bounds = news_w.agg(F.min("w").alias("lo"), F.max("w").alias("hi")).first()
+    lo, last = bounds["lo"], bounds["hi"]
+    if last is None:
+        return spark.createDataFrame([], "word string, predicted double, actual long")
+    history = counts.where(F.col("batch_id") < last)
+    leaders = (history.groupBy("word").agg(F.sum("n").alias("total"))
+               .orderBy(F.desc("total"), "word").limit(top).select("word"))
+    # One row per leading word and window lo..L (at most top x windows rows).
+    grid = leaders.select("word", F.explode(F.sequence(F.lit(lo), F.lit(last))).alias("batch_id"))
+    series = (grid.join(counts, ["word", "batch_id"], "left")
+              .select("word", "batch_id", F.coalesce("n", F.lit(0)).cast("double").alias("n")))
+    w = Window.partitionBy("word").orderBy("batch_id")
+    lags = [F.lag("n", i).over(w) for i in range(1, 6)]
+    series = series.select("word", "batch_id", "n", *[lag.alias(f"l{i}") for i, lag in enumerate(lags, 1)])
+
+    def median_of(cols):
+        vals = F.array_sort(F.filter(F.array(*[F.col(c) for c in cols]), lambda x: x.isNotNull()))
+        return F.element_at(vals, F.ceil(F.size(vals) / 2).cast("int"))
+
+    level = median_of(["l1", "l2", "l3", "l4", "l5"])
+    series = series.withColumn("forecast", F.when(F.col("l1") > burst * level, level)
+                               .otherwise(F.col("l1")))
+    best = "forecast"
+    return (series.where(F.col("batch_id") == last)
+            .select("word", F.greatest(F.coalesce(F.col(best), F.lit(0.0)), F.lit(0.0)).alias("predicted"),
+                    F.col("n").cast("long").alias("actual")))
