@@ -26,17 +26,20 @@ def newest_cells_in_row(cells, family: str | None = None):
 
     Keeps only ``family`` when given. Sorting the structs orders them by
     family, qualifier, then version ascending; an element is the newest of
-    its cell when the next element belongs to another cell.
+    its cell when the next element belongs to another cell. The sorted array
+    is paired with itself shifted by one (``zip_with``), so each row costs one
+    sort, not one per element.
     """
     arr = cells if not isinstance(cells, str) else F.col(cells)
     if family is not None:
         arr = F.filter(arr, lambda c: c["family"] == F.lit(family))
     srt = F.sort_array(arr)
-    return F.filter(
-        srt,
-        lambda c, i: (i == F.size(srt) - 1)
-        | (srt[i + 1]["family"] != c["family"])
-        | (srt[i + 1]["qualifier"] != c["qualifier"]))
+    following = F.slice(srt, 2, F.greatest(F.size(srt), F.lit(1)))
+    tagged = F.zip_with(srt, following, lambda c, nxt: F.struct(
+        c.alias("cell"),
+        (nxt.isNull() | ~(nxt["family"].eqNullSafe(c["family"])
+                          & nxt["qualifier"].eqNullSafe(c["qualifier"]))).alias("newest")))
+    return F.transform(F.filter(tagged, lambda t: t["newest"]), lambda t: t["cell"])
 
 
 def current_cells(link_rows: DataFrame, family: str | None = None) -> DataFrame:
