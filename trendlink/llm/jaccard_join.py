@@ -25,6 +25,7 @@ from trendlink.llm.components import connected_components
 from trendlink.llm.storage import stored
 
 FREQUENT = 1 << 18             # n-grams whose frequency is known; the order of the rest is by hash
+PARITY_BITS = 2048
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -54,6 +55,15 @@ def _totals(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return textvec.mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
 
 
+def _parities(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For each set, 2,048 bits that tell whether an odd number of its hashes
+    fall on them. Two sets differ in at least as many hashes as bits."""
+    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    odd = np.bincount(row * PARITY_BITS + (hashes & (PARITY_BITS - 1)), minlength=(len(bounds) - 1) * PARITY_BITS) & 1
+    longs = np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(bounds), dtype=np.int32) * (PARITY_BITS // 64)), pa.array(longs))
+
+
 def _frequent(words: int):
     """Task function: n-grams found in many of a batch's distinct sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,22 +104,28 @@ def _prefixes(words: int, percent: int, frequent):
                 group = textvec.mix(sums + n.astype(np.uint64)).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(low, high - low), pa.array(n), pa.array(_totals(hashes, bounds)), pa.array(group),
-                     pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(prefix))], names=["doc_id", "n", "digest", "group", "prefix"])
+                     pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(prefix)), _parities(hashes, bounds)],
+                    names=["doc_id", "n", "digest", "group", "prefix", "parity"])
     return run
 
 
-def _similar(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those pairs ``a``, ``b`` whose whole sets are similar enough."""
+def _similar(pairs: DataFrame, rows: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those pairs ``a``, ``b`` whose whole sets are similar enough. Pairs whose
+    parity bits alone differ too much are dropped before their texts are read."""
     @F.arrow_udf("array<long>")
     def shingles(texts: pa.Array) -> pa.Array:
         parts = [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes)) for _, _, hashes, bounds in shingle_sets(texts, words)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
 
-    pairs = stored(pairs.distinct(), "pairs")
+    bits = sets.select("doc_id", "n", "parity")
+    apart = F.aggregate(F.zip_with("parity_a", "parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    pairs = stored(pairs.distinct().join(bits.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("parity").alias("parity_a")), "a")
+                   .join(bits.withColumnRenamed("doc_id", "b"), "b")
+                   .where((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n"))).select("a", "b").distinct(), "pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = stored(rows.join(wanted, "doc_id").select("doc_id", shingles("text").alias("set")), "sets")
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("set").alias("set_b")), "b")
+    whole = stored(rows.join(wanted, "doc_id").select("doc_id", shingles("text").alias("set")), "sets")
+    both = (pairs.join(whole.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a")), "a")
+            .join(whole.select(F.col("doc_id").alias("b"), F.col("set").alias("set_b")), "b")
             .select("a", "b", F.size("set_a").alias("m"), F.size("set_b").alias("n"), F.size(F.array_intersect("set_a", "set_b")).alias("shared")))
     return both.where(100 * F.col("shared") >= percent * (F.col("m") + F.col("n") - F.col("shared"))).select("a", "b")
 
@@ -129,13 +145,13 @@ def similarity_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     often = (rows.select("text").mapInArrow(_frequent(words), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
              .orderBy(F.desc("n"), "gram").limit(FREQUENT).toPandas().sort_values("gram"))
     frequent = spark.sparkContext.broadcast((often["gram"].to_numpy(np.int64), often["n"].to_numpy(np.int64)))
-    sets = stored(rows.mapInArrow(_prefixes(words, percent, frequent), f"doc_id {kind}, n long, digest long, group long, prefix array<long>"), "prefixes")
+    sets = stored(rows.mapInArrow(_prefixes(words, percent, frequent), f"doc_id {kind}, n long, digest long, group long, prefix array<long>, parity array<long>"), "prefixes")
 
     filled = sets.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
     distinct = stored(filled.groupBy("n", "digest", "group").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
     heads = distinct.groupBy("group").agg(F.min("doc_id").alias("head"))
     grams = stored(filled.select("doc_id", "n", "group", "prefix").join(heads.select(F.col("head").alias("doc_id")), "doc_id")
-                   .select(F.col("doc_id").alias("head"), "group", "n", F.posexplode("prefix").alias("place", "gram")).distinct(), "grams")
+                   .select(F.col("doc_id").alias("head"), "group", "n", F.posexplode("prefix").alias("place", "gram")), "grams")
 
     def near(n: str, place: str, other_n: str, other_place: str):
         """Sizes and what follows a shared n-gram still allow enough overlap."""
@@ -149,7 +165,7 @@ def similarity_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     shared = stored(grams.join(centres, "gram"), "shared-grams")
     to_hub = shared.where((F.col("head") != F.col("hub")) & near("n", "place", "hub_n", "hub_place")).select(F.col("head").alias("a"), F.col("hub").alias("b"))
     in_group = distinct.join(heads, "group").where(F.col("doc_id") != F.col("head")).select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
-    links = stored(_similar(to_hub.unionByName(in_group), rows, words, percent), "links")
+    links = stored(_similar(to_hub.unionByName(in_group), rows, sets, words, percent), "links")
     classes = connected_components(links)
 
     # Second pass: n-grams whose documents lie in more than one class.
@@ -170,7 +186,7 @@ def similarity_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     all_ = members.select("gram", F.col("doc_id").alias("b"), "n", "place", "label")
     rest = (few.join(all_, "gram").where((F.col("label_a") != F.col("label")) & ((F.col("label") == F.col("main")) | (F.col("a") < F.col("b")))
                                          & near("n_a", "place_a", "n", "place")).select("a", "b"))
-    more = _similar(rest, rows, words, percent)
+    more = _similar(rest, rows, sets, words, percent)
     classes = connected_components(links.unionByName(more))
 
     final = (distinct.select("n", "digest", "doc_id").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
