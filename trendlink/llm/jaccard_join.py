@@ -24,7 +24,7 @@ from trendlink.llm import textvec
 from trendlink.llm.components import connected_components
 from trendlink.llm.storage import stored
 
-FREQUENT = 1 << 18             # n-grams whose frequency is known; the order of the rest is by hash
+FREQUENT = 1 << 20             # n-grams whose frequency is known; the order of the rest is by hash
 PARITY_BITS = 2048
 
 
@@ -65,7 +65,7 @@ def _parities(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def _frequent(words: int):
-    """Task function: n-grams found in many of a batch's distinct sets."""
+    """Task function: n-grams found in several of a batch's distinct sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen, found = set(), [np.zeros(0, np.int64)]
@@ -75,10 +75,9 @@ def _frequent(words: int):
                 mine[own] = True
                 found.append(hashes[np.repeat(mine, np.diff(bounds))])
             grams = np.sort(np.concatenate(found))
-            least = max(6, len(seen) // 1000)
             first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])) if len(grams) else np.zeros(0, np.int64)
             times = np.diff(np.append(first, len(grams)))
-            kept = times >= least
+            kept = times > 1
             yield pa.RecordBatch.from_arrays([pa.array(grams[first[kept]]), pa.array(times[kept])], names=["gram", "n"])
     return run
 
