@@ -23,7 +23,7 @@ HASHTAG = r"#([A-Za-z0-9_]+)"
 
 # The white space that makes a body blank: space, tab, newline, carriage
 # return, form feed and vertical tab.
-ASCII_BLANK = r"^[ \t\n\r\f\x0B]*$"
+ASCII_BLANK = r"^[ \t\n\r\f\x0B]*\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -21,8 +21,7 @@ def url_host(url: Column | str) -> Column:
     """Lower-cased text after the first '://' up to the next '/', '?', '#' or
     the end; null when the URL has no '://'."""
     u = _col(url)
-    after = F.substring_index(u, "://", -1)
-    host = F.regexp_extract(after, r"^([^/?#]*)", 1)
+    host = F.regexp_extract(u, r"(?s)^.*?://([^/?#]*)", 1)
     return F.when(F.instr(u, "://") > 0, F.lower(host))
 
 

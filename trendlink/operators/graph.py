@@ -85,6 +85,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
         dangling_mass = stats["d"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_rounds} rounds")
     return ranks.select("node", F.col("r").alias("rank"))
 
 
@@ -103,6 +105,7 @@ def hits(edges: DataFrame, tol: float = 1e-10, max_rounds: int = 500) -> DataFra
     for _ in range(max_rounds):
         auth = (wedges.join(scores.select(F.col("node").alias("src"), "hub"), "src")
                 .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("w") * F.col("hub")).alias("a")))
+        auth = rounds.advance(auth)
         a_norm = auth.agg(F.sqrt(F.sum(F.col("a") * F.col("a")))).first()[0] or 1.0
         auth = auth.select("node", (F.col("a") / a_norm).alias("a"))
         hub = (wedges.join(auth.select(F.col("node").alias("dst"), "a"), "dst")
@@ -119,6 +122,8 @@ def hits(edges: DataFrame, tol: float = 1e-10, max_rounds: int = 500) -> DataFra
         scores = new.select("node", "hub", "auth")
         if max(stats["dh"], stats["da"]) < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change after {max_rounds} rounds")
     return scores.select("node", "hub", F.col("auth").alias("authority"))
 
 
@@ -152,6 +157,8 @@ def weakly_connected_components(edges: DataFrame, max_rounds: int = 1000) -> Dat
         labels = jumped.select("node", "label")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"labels still change after {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (labels.join(sizes, "label")
             .select("node", F.col("label").alias("component"), "size"))

@@ -16,10 +16,11 @@ from trendlink.functions.urls import has_scheme, is_padded, url_host
 from trendlink.operators.cells import current_cells, merge_cell_writes
 from trendlink.operators.cells import unnest_cells as _unnest
 from trendlink.operators.links import (backlink_count as _backlink_count, count_changes,
-                                       link_edges, link_edges_with_writes, prior_counts,
-                                       upsert_counts)
+                                       link_edges, link_edges_with_writes, prior_counts)
 from trendlink.operators.ranking import top_k
+from trendlink.session import scratch_path
 from trendlink.sources.tables import link_cells, link_rows, ref_cells
+from trendlink.streaming.backlinks_job import run_backlinks_job
 
 
 def edges(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ def backlink_count(spark: SparkSession, base_dir: str) -> DataFrame:
 def backlinks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The reference-count table after recounting: fresh counts replace
     stored ones, targets not recounted keep their stored count."""
-    return upsert_counts(edges(spark, base_dir), prior_counts(ref_cells(spark, base_dir)))
+    return run_backlinks_job(spark, link_rows(spark, base_dir), scratch_path(spark, "backlinks"), version=0,
+                             prior=prior_counts(ref_cells(spark, base_dir)))
 
 
 def backlinks_with_updates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,8 +61,12 @@ def backlinks_with_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def link_store_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The link store's current cells after applying the long-form writes."""
-    return merge_cell_writes(link_rows(spark, base_dir), link_cells(spark, base_dir))
+    """The link store's current cells after applying the long-form writes,
+    written as a new table version and read back."""
+    merged = merge_cell_writes(link_rows(spark, base_dir), link_cells(spark, base_dir))
+    path = f"{scratch_path(spark, 'link-store')}/table_version=0"
+    merged.write.parquet(path)
+    return spark.read.schema(merged.schema).parquet(path)
 
 
 def link_cell_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ writes the current state as a single version of a new table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,13 +56,15 @@ class KeyedTable:
                 return self.spark.createDataFrame([], self._stored_schema())
             raise
 
-    def current(self, extra: DataFrame | None = None) -> DataFrame:
+    def current(self, extra: DataFrame | None = None,
+                of: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The table as of now: per key the row with the highest ``order``.
 
+        ``of`` picks the stored rows that still hold.
         ``extra`` rows (same columns plus ``run`` and ``version``) take part as
         if they were stored, e.g. a prior snapshot kept elsewhere.
         """
-        rows = self.all_rows()
+        rows = of(self.all_rows())
         if extra is not None:
             rows = rows.unionByName(extra.select(*rows.columns))
         value_cols = [c for c in rows.columns if c not in self.key and c != "run"]

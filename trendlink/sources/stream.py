@@ -33,7 +33,8 @@ class RecordSource:
     ``fmt='kafka'`` passes ``options`` (``kafka.bootstrap.servers`` etc.) to
     Spark's Kafka source and subscribes to the job's topics. Other formats
     read files at ``path``; a path naming one file is read through its folder
-    with a file-name filter, since file streams watch folders.
+    with a file-name filter, since file streams watch folders. A fresh Kafka
+    job starts at the earliest record unless offsets or options say otherwise.
     """
 
     fmt: str = "parquet"
@@ -44,10 +45,7 @@ class RecordSource:
              starting_offsets: Mapping[str, Mapping[int, int]] | None = None) -> DataFrame:
         topics = sorted(set(topics))
         if self.fmt == "kafka":
-            reader = spark.readStream.format("kafka").options(**self.options)
-            reader = reader.option("subscribe", ",".join(topics))
-            if starting_offsets is not None:
-                reader = reader.option("startingOffsets", kafka_offsets_json(starting_offsets))
+            reader = spark.readStream.format("kafka").options(**self.kafka_options(topics, starting_offsets))
             return reader.load().select(*KAFKA_COLUMNS)
         reader = spark.readStream.format(self.fmt).schema(STREAM_RECORDS).options(**self.options)
         path = self.path
@@ -56,6 +54,14 @@ class RecordSource:
             reader, path = reader.option("pathGlobFilter", name), folder
         return reader.load(path).where(F.col("topic").isin(topics))
 
+    def kafka_options(self, topics: Iterable[str],
+                      starting_offsets: Mapping[str, Mapping[int, int]] | None = None) -> dict[str, str]:
+        """Options of Spark's Kafka source for these topics."""
+        found = {"startingOffsets": "earliest", **self.options, "subscribe": ",".join(sorted(set(topics)))}
+        if starting_offsets is not None:
+            found["startingOffsets"] = kafka_offsets_json(starting_offsets)
+        return found
+
 
 def kafka_offsets_json(starts: Mapping[str, Mapping[int, int]]) -> str:
     """``startingOffsets`` for Spark's Kafka source; -2 means earliest."""

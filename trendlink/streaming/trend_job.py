@@ -14,9 +14,10 @@ is re-run after a failure rewrites the same version and a restart neither
 repeats nor skips input. Consumed positions are recorded per partition only
 after the batch's table version is written.
 
-One 2-second batch split across two micro-batches (a late record) is ranked
-in each of them; the later write wins for that batch. Replaying stored
-records in one run (``availableNow``) never splits a batch.
+A 2-second batch may arrive in several micro-batches. Each stores its partial
+word counts; batches it touches are ranked again from all their parts, and
+the newest ranking replaces the batch's earlier ones as a whole. A replayed
+copy of a record counts once, also in a later micro-batch.
 """
 
 from __future__ import annotations
@@ -25,12 +26,15 @@ import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trendlink.functions.text import ASCII_WORD
+from trendlink.operators.records import RECORD_KEY
 from trendlink.operators.trends import batch_top_k, batch_word_counts, topic_words
 from trendlink.sinks.keyed_table import KeyedTable
 from trendlink.sources.stream import RecordSource
@@ -46,6 +50,19 @@ POSITIONS_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),
     T.StructField("committed_offset", T.LongType()),
+    T.StructField("commit_ms", T.LongType()),
+])
+
+COUNTS_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("word", T.StringType()),
+    T.StructField("n", T.LongType()),
+])
+
+SEEN_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
 ])
 
 
@@ -85,16 +102,24 @@ def trend_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def positions_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Committed read positions per (group, topic, partition)."""
-    return KeyedTable(spark, path, POSITIONS_SCHEMA, key=["group_id", "topic", "partition"])
+    """Committed read positions per (group, topic, partition); the one written
+    last wins, also when a fresh checkpoint numbers its versions anew."""
+    return KeyedTable(spark, path, POSITIONS_SCHEMA, key=["group_id", "topic", "partition"],
+                      order=["commit_ms", "version"])
 
 
-def rank_micro_batch(records: DataFrame, cfg: TrendJobConfig) -> DataFrame:
-    """(word, n, batch_id): top k words of every 2-second batch present in
+def count_micro_batch(records: DataFrame, cfg: TrendJobConfig) -> DataFrame:
+    """(batch_id, word, n): word counts of every 2-second batch present in
     ``records``."""
     toks = topic_words(records, cfg.topics, cfg.batch_seconds, pattern=cfg.pattern,
                        stop_word_length=cfg.stop_word_length)
-    return batch_top_k(batch_word_counts(toks), cfg.k).select("word", "n", "batch_id")
+    return batch_word_counts(toks)
+
+
+def _parts(spark: SparkSession, path: str, schema: T.StructType, run: str, version: int) -> DataFrame:
+    """What earlier micro-batches of a run stored at ``path``."""
+    rows = KeyedTable(spark, path, schema, key=[]).all_rows()
+    return rows.where((F.col("run") == run) & (F.col("version") < version)).select(*schema.names)
 
 
 def _run_id(checkpoint: str) -> str:
@@ -127,14 +152,25 @@ def start_trend_job(spark: SparkSession, name: str, source: RecordSource, table_
     run = _run_id(checkpoint)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        first, last = batch.agg(F.min("offset"), F.max("offset")).first()
+        seen = _parts(spark, f"{table_path}-seen", SEEN_SCHEMA, run, batch_id).where(F.col("offset").between(first, last))
+        batch = batch.join(seen, RECORD_KEY, "left_anti").persist()
         try:
-            table.write_version(rank_micro_batch(batch, cfg), batch_id, run=run)
+            counts = KeyedTable(spark, f"{table_path}-counts", COUNTS_SCHEMA, key=[])
+            counts.write_version(count_micro_batch(batch, cfg), batch_id, run=run)
+            own = spark.read.schema(COUNTS_SCHEMA).parquet(f"{table_path}-counts/run={run}/version={batch_id}")
+            low, high = own.agg(F.min("batch_id"), F.max("batch_id")).first()
+            before = _parts(spark, f"{table_path}-counts", COUNTS_SCHEMA, run, batch_id).where(F.col("batch_id").between(low, high))
+            whole = own.unionByName(before.join(own.select("batch_id").distinct(), "batch_id", "left_semi"))
+            ranked = batch_top_k(whole.groupBy("batch_id", "word").agg(F.sum("n").alias("n")), cfg.k)
+            table.write_version(ranked, batch_id, run=run)
+            KeyedTable(spark, f"{table_path}-seen", SEEN_SCHEMA, key=[]).write_version(batch, batch_id, run=run)
             if positions is not None:
                 # Recorded only after the trend rows of this batch are written.
                 ends = batch.groupBy("topic", "partition").agg(
                     (F.max("offset") + 1).alias("committed_offset"))
-                positions.write_version(ends.withColumn("group_id", F.lit(cfg.group_id)),
+                positions.write_version(ends.withColumns({"group_id": F.lit(cfg.group_id),
+                                                          "commit_ms": F.lit(int(time.time() * 1000))}),
                                         batch_id, run=run)
         finally:
             batch.unpersist()
@@ -155,4 +191,7 @@ def read_trend_table(spark: SparkSession, table_path: str,
         extra = prior.select("word", F.col("n").cast("long").alias("n"),
                              F.lit(None).cast("long").alias("batch_id"),
                              F.lit("prior").alias("run"), F.lit(-1).cast("long").alias("version"))
-    return table.current(extra=extra)
+    # Of a batch ranked several times in a run, only the newest ranking counts.
+    newest = F.max("version").over(Window.partitionBy("run", "batch_id"))
+    return table.current(extra=extra, of=lambda rows: rows.withColumn("_newest", newest).where(
+        F.col("version") == F.col("_newest")).drop("_newest"))
