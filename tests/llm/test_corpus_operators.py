@@ -180,10 +180,10 @@ def test_models_on_held_out_documents(spark, sf001, empty):
     train, test = rows.where("doc_id % 5 != 0"), rows.where("doc_id % 5 = 0")
     judged = identify_language(test, fit_language_model(train)).agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert judged > 0.97
-    scored = score_quality(test.where("quality is not null"), fit_quality_model(train)).select("quality", "score").collect()
+    scored = score_quality(test.where("quality is not null"), fit_quality_model(train, train)).select("quality", "score").collect()
     good, bad = ([r.score for r in scored if r.quality == q] for q in (1, 0))
     assert np.mean([[g > b for b in bad] for g in good]) > 0.95
     odd = spark.createDataFrame([(None,), ("",), ("123 !",)], "text string")
     assert {tuple(r[1:]) for r in identify_language(odd, fit_language_model(train)).collect()} == {("und", 0.0)}
     assert {r.lang_pred for r in identify_language(odd, fit_language_model(empty)).collect()} == {"und"}
-    assert all(0 <= r.score <= 1 for r in score_quality(odd, fit_quality_model(empty.withColumn("quality", F.lit(1)))).collect())
+    assert all(0 <= r.score <= 1 for r in score_quality(odd, fit_quality_model(empty, empty.withColumn("quality", F.lit(1)))).collect())

@@ -119,7 +119,7 @@ class PassageAttention:
                     self.p[k] -= (rate * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
 
 
-def fit_quality_model(rows: DataFrame, per_label: int = 1500, text_column: str = "text", label_column: str = "quality",
+def fit_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = 1500, text_column: str = "text", label_column: str = "quality",
                       id_column: str = "doc_id") -> PassageAttention:
     """Learn from about ``per_label`` rows of each label, 0 and 1; their
     passage features (at most 128 passages a row) travel to the Spark driver.
@@ -130,8 +130,9 @@ def fit_quality_model(rows: DataFrame, per_label: int = 1500, text_column: str =
         features, bounds = passage_features(texts)
         return pa.array([features[a:b].astype(np.float16).tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
 
-    labelled = rows.where(F.col(label_column).isin(0, 1))
-    sample = labelled_sample(labelled, label_column, id_column, per_label)
+    known = labels.select(id_column, label_column).where(F.col(label_column).isin(0, 1))
+    # At most four times per_label rows, so no text has to be shuffled.
+    sample = docs.select(id_column, text_column).join(F.broadcast(labelled_sample(known, label_column, id_column, per_label)), id_column)
     found = sorted((r[0], r[1]) for r in sample.select(label_column, packed(text_column)).collect())
     model = PassageAttention()
     if found:

@@ -60,7 +60,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     documents that are not held out; 1 from a score of 0.3 on."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
     labels = _table(spark, base_dir, "labels").select("doc_id", "quality").where(~_held_out())
-    model = fit_quality_model(docs.where(~_held_out()).join(labels, "doc_id"))
+    model = fit_quality_model(docs, labels)
     return (score_quality(docs, model)
             .select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
 
