@@ -24,7 +24,7 @@ from trendlink.llm import textvec
 from trendlink.llm.components import connected_components
 from trendlink.llm.storage import stored
 
-FREQUENT = 1 << 20             # n-grams whose frequency is known; the order of the rest is by hash
+CELLS = 1 << 21                # n-grams are counted by cell; the order of equally frequent ones is by hash
 PARITY_BITS = 2048
 
 
@@ -82,18 +82,25 @@ def _frequent(words: int):
     return run
 
 
+def frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
+    """For each cell of n-grams, how often its n-grams repeat, as eight times
+    the binary logarithm. The driver holds one byte a cell, however many
+    documents there are."""
+    counts = (texts.mapInArrow(_frequent(words), "gram long, n long").groupBy(F.col("gram").bitwiseAND(CELLS - 1).cast("int").alias("cell"))
+              .agg(F.least(F.lit(255), 8 * F.log2(F.sum("n"))).cast("short").alias("level")).toArrow())
+    levels = np.zeros(CELLS, np.uint8)
+    levels[counts["cell"].to_numpy()] = counts["level"].to_numpy()
+    return levels
+
+
 def _prefixes(words: int, percent: int, frequent):
     """Task function: size, digest and prefix of each document's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, times = frequent.value
+        levels = frequent.value
         for batch in batches:
             for low, high, hashes, bounds in shingle_sets(batch.column(1), words):
                 row = np.repeat(np.arange(high - low), np.diff(bounds))
-                rank = np.zeros(len(hashes), np.int64)
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                    rank = np.where(known[at] == hashes, times[at], 0)
-                ordered = hashes[np.lexsort((hashes, rank, row))]
+                ordered = hashes[np.lexsort((hashes, levels[hashes & (CELLS - 1)], row))]
                 n = np.diff(bounds)
                 length = np.where(n > 0, n - (percent * n + 99) // 100 + 1, 0)
                 chosen = np.arange(len(hashes)) - np.repeat(bounds[:-1], n) < np.repeat(length, n)
@@ -140,17 +147,16 @@ def similarity_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     """
     spark, kind = docs.sparkSession, docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    # A bounded table that only orders n-grams: any order gives the same classes.
-    often = (rows.select("text").mapInArrow(_frequent(words), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "gram").limit(FREQUENT).toPandas().sort_values("gram"))
-    frequent = spark.sparkContext.broadcast((often["gram"].to_numpy(np.int64), often["n"].to_numpy(np.int64)))
+    # The levels only order n-grams: any order gives the same classes.
+    frequent = spark.sparkContext.broadcast(frequency_levels(rows.select("text"), words))
     sets = stored(rows.mapInArrow(_prefixes(words, percent, frequent), f"doc_id {kind}, n long, digest long, group long, prefix array<long>, parity array<long>"), "prefixes")
 
     filled = sets.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
     distinct = stored(filled.groupBy("n", "digest", "group").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
     heads = distinct.groupBy("group").agg(F.min("doc_id").alias("head"))
-    grams = stored(filled.select("doc_id", "n", "group", "prefix").join(heads.select(F.col("head").alias("doc_id")), "doc_id")
-                   .select(F.col("doc_id").alias("head"), "group", "n", F.posexplode("prefix").alias("place", "gram")), "grams")
+    distinct = stored(distinct.join(heads, "group").select("n", "digest", "doc_id", "head"), "groups")
+    grams = stored(filled.select("doc_id", "n", "prefix").join(distinct.where(F.col("doc_id") == F.col("head")).select("doc_id"), "doc_id")
+                   .select(F.col("doc_id").alias("head"), F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("place", "gram")), "grams")
 
     def near(n: str, place: str, other_n: str, other_place: str):
         """Sizes and what follows a shared n-gram still allow enough overlap."""
@@ -163,20 +169,20 @@ def similarity_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_co
                .where(F.col("members") > 1).select("gram", F.col("hub.head").alias("hub"), F.col("hub.n").alias("hub_n"), F.col("hub.place").alias("hub_place")))
     shared = stored(grams.join(centres, "gram"), "shared-grams")
     to_hub = shared.where((F.col("head") != F.col("hub")) & near("n", "place", "hub_n", "hub_place")).select(F.col("head").alias("a"), F.col("hub").alias("b"))
-    in_group = distinct.join(heads, "group").where(F.col("doc_id") != F.col("head")).select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
+    in_group = distinct.where(F.col("doc_id") != F.col("head")).select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
     links = stored(_similar(to_hub.unionByName(in_group), rows, sets, words, percent), "links")
     classes = connected_components(links)
 
     # Second pass: n-grams whose documents lie in more than one class.
     labelled = stored(distinct.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                      .select("doc_id", "group", F.coalesce("component", "doc_id").alias("label")), "labels")
-    spans = labelled.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    mixed = (shared.select("gram", "group").join(spans, "group").groupBy("gram").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+                      .select("doc_id", "head", F.coalesce("component", "doc_id").alias("label")), "labels")
+    spans = labelled.groupBy("head").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    mixed = (shared.select("gram", "head").join(spans, "head").groupBy("gram").agg(F.min("low").alias("low"), F.max("high").alias("high"))
              .where(F.col("low") < F.col("high")).select("gram"))
-    lone = heads.join(spans.where(F.col("low") < F.col("high")), "group").select(F.col("head"))
-    open_ = (shared.select("gram", "group", "n", "place").join(mixed, "gram")
-             .unionByName(grams.join(lone, "head").select("gram", "group", "n", "place")).distinct())
-    members = stored(open_.join(labelled, "group"), "members")
+    lone = spans.where(F.col("low") < F.col("high")).select("head")
+    open_ = (shared.select("gram", "head", "n", "place").join(mixed, "gram")
+             .unionByName(grams.join(lone, "head").select("gram", "head", "n", "place")).distinct())
+    members = stored(open_.join(labelled, "head"), "members")
     main = (members.groupBy("gram", "label").agg(F.count("*").alias("size")).groupBy("gram")
             .agg(F.max_by("label", "size").alias("main")))
     # Documents outside the gram's largest class meet all others; inside it there is nothing to find.
