@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlink.operators.records import distinct_records
+from trendlink.operators.records import RECORD_KEY, distinct_records
 from trendlink.operators.tokens import count_words
 from trendlink.operators.trends import topic_words
 from trendlink.sources.tables import stream_records
@@ -47,10 +47,9 @@ def approx_length_quantiles(spark: SparkSession, base_dir: str,
                             accuracy: int = 10_000) -> DataFrame:
     """(topic, q, bytes) for q in 0.5, 0.9, 0.99: body-length quantiles per
     topic from Spark's mergeable quantile summary (rank error 1/accuracy)."""
-    recs = distinct_records(stream_records(spark, base_dir), ["value"]).where(
-        F.col("value").isNotNull())
-    qs = recs.groupBy("topic").agg(F.percentile_approx(
-        F.octet_length("value"), list(QUANTILES), accuracy).alias("v"))
+    sizes = distinct_records(stream_records(spark, base_dir).where(F.col("value").isNotNull())
+                             .select(*RECORD_KEY, F.octet_length("value").alias("size")))
+    qs = sizes.groupBy("topic").agg(F.percentile_approx("size", list(QUANTILES), accuracy).alias("v"))
     return qs.select("topic", F.posexplode("v").alias("i", "bytes")).select(
         "topic", F.element_at(F.array(*[F.lit(q) for q in QUANTILES]), F.col("i") + 1).alias("q"),
         F.col("bytes").cast("long").alias("bytes"))

@@ -99,11 +99,12 @@ def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every record whose body cannot be read as clean text, with the reason
-    ('null', 'invalid_utf8', 'blank') and its size in bytes."""
-    recs = distinct_records(stream_records(spark, base_dir), ["value"])
-    return (recs.select(*RECORD_KEY, body_fault("value").alias("reason"),
-                        F.octet_length("value").cast("long").alias("n_bytes"))
-            .where(F.col("reason").isNotNull()))
+    ('null', 'invalid_utf8', 'blank') and its size in bytes. Bodies are judged
+    where they are read; only the records at fault are shuffled."""
+    judged = stream_records(spark, base_dir).select(
+        *RECORD_KEY, body_fault("value").alias("reason"),
+        F.octet_length("value").cast("long").alias("n_bytes"))
+    return distinct_records(judged.where(F.col("reason").isNotNull()))
 
 
 def duplicate_content_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,15 +112,15 @@ def duplicate_content_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     each with the original (smallest timestamp, partition, offset).
 
     Bodies are grouped by a SHA-256 digest plus length instead of the bytes
-    themselves, so only 40 bytes per record travel. The original of each
+    themselves, so no body travels. The original of each
     group is found by a partially aggregated minimum (a hot group of retries
     is reduced inside each task), then joined back; adaptive execution
     splits a skewed group on the member side."""
-    recs = distinct_records(stream_records(spark, base_dir), ["key", "value", "timestamp"]).where(
+    recs = stream_records(spark, base_dir).where(
         F.col("value").isNotNull() & (F.octet_length("value") > 0))
-    tagged = recs.select("topic", "partition", "offset", "key", "timestamp",
-                         F.sha2("value", 256).alias("digest"),
-                         F.octet_length("value").alias("len"))
+    tagged = distinct_records(recs.select("topic", "partition", "offset", "key", "timestamp",
+                                          F.sha2("value", 256).alias("digest"),
+                                          F.octet_length("value").alias("len")))
     body = ["topic", "digest", "len"]
     firsts = tagged.groupBy(*body).agg(
         F.min(F.struct("timestamp", "partition", "offset")).alias("o"),
@@ -142,9 +143,8 @@ def key_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The hot key is summed map-side like any other; the total record count is
     one scalar computed before the report."""
-    recs = distinct_records(stream_records(spark, base_dir), ["key", "value", "timestamp"])
-    per = recs.select("key", "topic", "timestamp",
-                      F.size(ascii_words_of_bytes("value")).alias("w"))
+    per = distinct_records(stream_records(spark, base_dir).select(
+        *RECORD_KEY, "key", "timestamp", F.size(ascii_words_of_bytes("value")).alias("w")))
     total = per.count()
     agg = per.groupBy("key").agg(
         F.count(F.lit(1)).alias("records"), F.sum("w").cast("long").alias("words"),
