@@ -6,10 +6,20 @@ from pyspark.sql import DataFrame
 
 from trendlink.session import scratch_path
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(table: DataFrame, purpose: str) -> DataFrame:
     """Write a table below ``spark.checkpoint.dir`` and read it back: lineage
-    ends there, and lost executors cost no recomputation."""
-    path = scratch_path(table.sparkSession, purpose)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    ends there, and lost executors cost no recomputation. The write's shuffle
+    files are removed as soon as it ends, so that a job of many steps needs
+    disk for one step's shuffles only."""
+    spark = table.sparkSession
+    path = scratch_path(spark, purpose)
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(table.schema).parquet(path)
