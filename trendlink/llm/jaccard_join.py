@@ -155,8 +155,9 @@ def similarity_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     distinct = stored(filled.groupBy("n", "digest", "group").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
     heads = distinct.groupBy("group").agg(F.min("doc_id").alias("head"))
     distinct = stored(distinct.join(heads, "group").select("n", "digest", "doc_id", "head"), "groups")
-    grams = stored(filled.select("doc_id", "n", "prefix").join(distinct.where(F.col("doc_id") == F.col("head")).select("doc_id"), "doc_id")
-                   .select(F.col("doc_id").alias("head"), F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("place", "gram")), "grams")
+    leading = stored(filled.select("doc_id", "n", "prefix").join(distinct.where(F.col("doc_id") == F.col("head")).select("doc_id"), "doc_id")
+                     .select(F.col("doc_id").alias("head"), F.col("n").cast("int").alias("n"), "prefix"), "group-prefixes")
+    grams = leading.select("head", "n", F.posexplode("prefix").alias("place", "gram"))
 
     def near(n: str, place: str, other_n: str, other_place: str):
         """Sizes and what follows a shared n-gram still allow enough overlap."""
@@ -165,10 +166,12 @@ def similarity_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_co
         return (100 * F.least(n, other_n) >= percent * F.greatest(n, other_n)) & ((100 + percent) * rest >= percent * sizes)
 
     # First pass. Where an n-gram stands earliest, a document has fewest rare ones: it is the most central.
-    centres = (grams.groupBy("gram").agg(F.count("*").alias("members"), F.min(F.struct("place", "head", "n")).alias("hub"))
-               .where(F.col("members") > 1).select("gram", F.col("hub.head").alias("hub"), F.col("hub.n").alias("hub_n"), F.col("hub.place").alias("hub_place")))
-    shared = stored(grams.join(centres, "gram"), "shared-grams")
-    to_hub = shared.where((F.col("head") != F.col("hub")) & near("n", "place", "hub_n", "hub_place")).select(F.col("head").alias("a"), F.col("hub").alias("b"))
+    # Most n-grams occur once: they are counted alone, and hubs are sought among the others.
+    common = grams.groupBy("gram").agg(F.count("*").alias("members")).where(F.col("members") > 1).select("gram")
+    shared = stored(grams.join(common, "gram"), "shared-grams")
+    centres = (shared.groupBy("gram").agg(F.min(F.struct("place", "head", "n")).alias("hub"))
+               .select("gram", F.col("hub.head").alias("hub"), F.col("hub.n").alias("hub_n"), F.col("hub.place").alias("hub_place")))
+    to_hub = shared.join(centres, "gram").where((F.col("head") != F.col("hub")) & near("n", "place", "hub_n", "hub_place")).select(F.col("head").alias("a"), F.col("hub").alias("b"))
     in_group = distinct.where(F.col("doc_id") != F.col("head")).select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
     links = stored(_similar(to_hub.unionByName(in_group), rows, sets, words, percent), "links")
     classes = connected_components(links)
