@@ -90,6 +90,18 @@ def test_packing_holds_every_token_once(docs, empty, texts, tokenizer):
     assert pack_documents(empty, tokenizer).count() == 0
 
 
+def test_packing_joins_related_documents_of_distant_partitions(spark, tokenizer):
+    # Made-up texts: each of 60 subjects has words of its own and one document in each of four partitions.
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choice("bcdfgklmaeiou") for _ in range(8))
+    common, subjects = [word() for _ in range(300)], [[word() for _ in range(8)] for _ in range(60)]
+    rows = [(part * 60 + i, " ".join(draw.sample(own * 3 + draw.choices(common, k=60), 84)))
+            for part in range(4) for i, own in enumerate(subjects)]
+    table = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "doc_id long, text string")
+    order = [r.doc_id for r in sorted(pack_documents(table, tokenizer, window=1024).collect(), key=lambda r: (r.sequence_id, r.offset))]
+    assert sum(a != b and a % 60 == b % 60 for a, b in zip(order, order[1:])) > 90    # most of 180
+
+
 def test_classes_equal_those_of_all_pairs(docs, empty, texts):
     sets = {}
     for i, text in texts.items():

@@ -62,6 +62,45 @@ def _pair_slot(keys: np.ndarray) -> np.ndarray:
     return ((keys * np.uint32(2654435769)) >> np.uint32(32 - PAIR_BITS)).astype(np.int64)
 
 
+def pre_tokens(data: np.ndarray, bounds: np.ndarray):
+    """The texts in lower case, and start, end, kind and hash of each
+    pre-token in them."""
+    data = LOWER[data]
+    kinds = CLASS[data]
+    wide = np.flatnonzero(data[:-1] == 0xC3)  # U+00C0 to U+00FF; all letters but two signs
+    if len(wide):
+        after = data[wide + 1]
+        capital = (after >= 0x80) & (after < 0x9F) & (after != 0x97)
+        data[wide + 1] += (capital * 32).astype(np.uint8)
+        wide = wide[(after != 0x97) & (after != 0xB7)]
+        kinds[wide] = kinds[wide + 1] = LETTER
+    special = np.flatnonzero((data[:-1] == 60) & (data[1:] == 124))
+    kinds[special] = HARD
+    hard = np.flatnonzero(kinds == HARD)
+    new = np.ones(len(data), bool)
+    new[1:] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == DIGIT)
+    new[bounds[:-1][bounds[:-1] < len(data)]] = True
+    if len(hard):
+        blank = np.flatnonzero(kinds == SPACE)
+        begins = np.unique(np.concatenate([blank + 1, bounds[:-1]]))
+        stops = np.unique(np.concatenate([blank, bounds[1:]]))
+        begins = np.unique(begins[np.searchsorted(begins, hard, side="right") - 1])
+        stops = stops[np.searchsorted(stops, begins, side="right")]
+        cover = np.zeros(len(data) + 1, np.int8)
+        cover[begins] += 1
+        cover[stops] -= 1
+        inside = np.cumsum(cover[:-1], dtype=np.int8) > 0
+        new[inside] = False
+        new[begins] = True
+        kinds[inside] = HARD
+        new[stops[stops < len(data)]] = True
+    starts = np.flatnonzero(new)
+    ends = np.append(starts[1:], len(data))
+    keep = kinds[starts] != SPACE
+    starts, ends = starts[keep], ends[keep]
+    return data, starts, ends, kinds[starts], RunHash(_CODES[data]).of(starts, ends)
+
+
 class Encoder:
     """Encodes slices of texts with the tables of ``prepare``; memory is fixed
     but for the slice at hand."""
@@ -89,42 +128,9 @@ class Encoder:
         if not len(data):
             nothing = np.zeros(len(bounds), np.int64)
             return np.zeros(0, np.uint32), nothing, np.zeros(0, np.uint64), nothing
-        raw, data = data, LOWER[data]
-        kinds = CLASS[data]
-        wide = np.flatnonzero(data[:-1] == 0xC3)  # U+00C0 to U+00FF; all letters but two signs
-        if len(wide):
-            after = data[wide + 1]
-            capital = (after >= 0x80) & (after < 0x9F) & (after != 0x97)
-            data[wide + 1] += (capital * 32).astype(np.uint8)
-            wide = wide[(after != 0x97) & (after != 0xB7)]
-            kinds[wide] = kinds[wide + 1] = LETTER
-        special = np.flatnonzero((data[:-1] == 60) & (data[1:] == 124))
-        kinds[special] = HARD
-        hard = np.flatnonzero(kinds == HARD)
-        new = np.ones(len(data), bool)
-        new[1:] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == DIGIT)
-        new[bounds[:-1][bounds[:-1] < len(data)]] = True
+        raw, (data, starts, ends, kinds, hashes) = data, pre_tokens(data, bounds)
         pieces = []
-        if len(hard):
-            blank = np.flatnonzero(kinds == SPACE)
-            begins = np.unique(np.concatenate([blank + 1, bounds[:-1]]))
-            stops = np.unique(np.concatenate([blank, bounds[1:]]))
-            begins = np.unique(begins[np.searchsorted(begins, hard, side="right") - 1])
-            stops = stops[np.searchsorted(stops, begins, side="right")]
-            cover = np.zeros(len(data) + 1, np.int8)
-            cover[begins] += 1
-            cover[stops] -= 1
-            inside = np.cumsum(cover[:-1], dtype=np.int8) > 0
-            new[inside] = False
-            new[begins] = True
-            kinds[inside] = HARD
-            new[stops[stops < len(data)]] = True
-        starts = np.flatnonzero(new)
-        ends = np.append(starts[1:], len(data))
-        keep = kinds[starts] != SPACE
-        starts, ends = starts[keep], ends[keep]
-        hashes = RunHash(_CODES[data]).of(starts, ends)
-        by_library = (kinds[starts] == HARD) | (ends - starts > LONGEST)
+        by_library = (kinds == HARD) | (ends - starts > LONGEST)
         slots = (hashes & np.uint64(len(self.keys) - 1)).astype(np.int64)
         counts = self.counts[slots].astype(np.int64)
         known = (self.keys[slots] == hashes) & ~by_library

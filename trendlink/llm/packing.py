@@ -1,11 +1,14 @@
 """Packing of documents into fixed token windows with lexically related
 neighbours side by side.
 
-Each input partition is a shard. A task reads it in blocks of bounded size and
-builds an inverted index with BM25 weights over each block. A window starts
-with a seed document; the unused documents that score highest for it follow
-until the window is full. The document that crosses the end is cut, and its
-rest seeds the next window, so windows hold no padding.
+Documents are first sorted by the weighty terms that they share with others
+(see ``trendlink.llm.routing``), so related ones lie in one shard wherever they
+were stored. A task reads its shard in blocks of bounded size and builds an
+inverted index over each block, with BM25 weights from the term statistics of
+the whole table. A window starts with a seed document; the unused documents
+that score highest for it follow until the window is full. The document that
+crosses the end is cut, and its rest seeds the next window, so windows hold no
+padding.
 """
 
 from __future__ import annotations
@@ -19,15 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from trendlink.llm import bpe, textvec
+from trendlink.llm.routing import TermStatistics, by_shared_terms, cells_of, term_statistics
 
 BLOCK_TOKENS = 1 << 20
-K1, B = 1.2, 0.75
 
 
 class BlockIndex:
     """BM25 inverted index of one block: postings of each term in a row."""
 
-    def __init__(self, terms: np.ndarray, rows: np.ndarray):
+    def __init__(self, terms: np.ndarray, rows: np.ndarray, statistics: TermStatistics):
         n = len(rows) - 1
         document = np.repeat(np.arange(n), np.diff(rows))
         order = np.lexsort((document, terms))
@@ -42,22 +45,29 @@ class BlockIndex:
         term = np.cumsum(first) - 1
         self.bounds = np.append(np.flatnonzero(first), len(terms))
         spread = np.diff(self.bounds)
-        # A term found in half of the block or more says nothing about likeness.
-        rarity = np.maximum(np.log((n - spread + 0.5) / (spread + 0.5)), 0)
-        length = np.diff(rows) / max(1, np.diff(rows).mean()) if n else np.zeros(0)
-        self.weight = rarity[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * length[self.document]))
+        rarity = statistics.rarity(cells_of(terms[first]))
+        self.weight = rarity[term] * statistics.saturation(times, np.diff(rows)[self.document])
         useful = np.flatnonzero((rarity[term] > 0) & (spread[term] > 1))
         by_document = useful[np.argsort(self.document[useful], kind="stable")]
         self.terms = term[by_document]
+        # Postings of widespread terms are added up as whole rows: at most eight times as many numbers, but many times faster.
+        self.common = np.full(len(spread), -1)
+        wide = np.flatnonzero((spread > max(1, n / 8)) & (rarity > 0))
+        self.common[wide] = np.arange(len(wide))
+        self.table = np.zeros((len(wide), n), np.float32)
+        inside = self.common[term] >= 0
+        self.table[self.common[term[inside]], self.document[inside]] = self.weight[inside]
         self.rows = np.searchsorted(self.document[by_document], np.arange(n + 1))
         self.n = n
 
     def scores(self, seed: int) -> np.ndarray:
         """BM25 score of every document of the block for the seed's terms."""
         terms = self.terms[self.rows[seed]:self.rows[seed + 1]]
+        common = self.common[terms]
+        terms, wide = terms[common < 0], common[common >= 0]
         starts, sizes = self.bounds[terms], self.bounds[terms + 1] - self.bounds[terms]
         at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        return np.bincount(self.document[at], self.weight[at], self.n)
+        return np.bincount(self.document[at], self.weight[at], self.n) + self.table[wide].sum(0)
 
 
 class Packer:
@@ -135,6 +145,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = 4096, end
     whose lengths are powers of two, so batches of like lengths need no
     padding. Repeated rows are packed again; an empty table gives no rows.
     """
+    docs = docs.select(id_column, text_column)
+    shared = docs.sparkSession.sparkContext.broadcast(term_statistics(docs, text_column))
     tables = docs.sparkSession.sparkContext.broadcast(bpe.prepare(tokenizer_json))
     schema = T.StructType([T.StructField("doc_id", docs.schema[id_column].dataType)]
                           + [T.StructField(c, T.LongType()) for c in ("start", "length", "doc_tokens", "sequence_id", "offset")]
@@ -161,7 +173,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = 4096, end
             keys = pa.concat_arrays([b[0] for b in block])
             ids, lengths, terms, words = (np.concatenate([b[i] for b in block]) for i in range(1, 5))
             packer = Packer(window, first_id)
-            packer.fill(BlockIndex(terms, np.concatenate([[0], np.cumsum(words)])), lengths)
+            packer.fill(BlockIndex(terms, np.concatenate([[0], np.cumsum(words)]), shared.value), lengths)
             packer.close()
             return packer.sequence + 1, emit(packer.pieces, keys, ids, np.concatenate([[0], np.cumsum(lengths)]))
 
@@ -178,4 +190,4 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = 4096, end
         if block:
             yield packed(block, next_id)[1]
 
-    return docs.select(id_column, text_column).mapInArrow(pack, schema)
+    return by_shared_terms(docs, shared, id_column, text_column).mapInArrow(pack, schema)
