@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,7 +18,7 @@ from trendlink.llm.language_id import fit_language_model, identify_language
 from trendlink.llm.license_scan import license_notices
 from trendlink.llm.mixing import capped_shares, mix_sources, route
 from trendlink.llm.packing import pack_documents
-from trendlink.llm.quality import fit_quality_model, score_quality
+from trendlink.llm.quality import PassageAttention, fit_quality_model, passage_features, score_quality
 from trendlink.llm.substring_dedup import remove_repeats
 from trendlink.llm.token_counts import count_tokens, read_tokenizer
 from trendlink.llm.vector_search import exact_top_k
@@ -199,3 +200,12 @@ def test_models_on_held_out_documents(spark, sf001, empty):
     assert {tuple(r[1:]) for r in identify_language(odd, fit_language_model(train)).collect()} == {("und", 0.0)}
     assert {r.lang_pred for r in identify_language(odd, fit_language_model(empty)).collect()} == {"und"}
     assert all(0 <= r.score <= 1 for r in score_quality(odd, fit_quality_model(empty, empty.withColumn("quality", F.lit(1)))).collect())
+
+
+def test_passages_keep_their_size_in_long_texts():
+    words = " ".join(f"w{i % 64}" for i in range(64 * 9000))
+    features, rows = next(passage_features(pa.array([words])))
+    assert rows.tolist() == [0, 9000] and np.allclose(features[:, -5], 1)
+    model = PassageAttention()
+    model.p["score"] += 1
+    assert np.allclose(model.score(features, rows), model.forward(features, rows)["y"], atol=1e-4)

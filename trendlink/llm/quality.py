@@ -7,6 +7,8 @@ documents, weighs the passages, and the weighted sum is scored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +17,9 @@ from pyspark.sql import functions as F
 from trendlink.llm import textvec
 from trendlink.llm.sampling import labelled_sample
 
-PASSAGE_WORDS, MOST_PASSAGES = 64, 128
+PASSAGE_WORDS = 64
+LEARNED_PASSAGES = 128         # of one text, spread evenly over it, when fitting
+SCORED_PASSAGES = 1 << 13      # held at once by the hidden layers when scoring
 # Kinds of bytes: other, space, line end, lower case, upper case, digit, sentence marks, other marks, non-ASCII.
 _KIND = np.zeros(256, np.int64)
 _KIND[[32, 9]], _KIND[[10, 13]] = 1, 2
@@ -27,19 +31,16 @@ KINDS = 9
 FEATURES = KINDS * KINDS + 5
 
 
-def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Features of every passage of every text, and the range of passages of
-    each text. A passage has 64 words, or more where the text would have over
-    128 passages, so the whole text takes part; an empty text is one empty
-    passage."""
-    blocks, sizes = [np.zeros((0, FEATURES), np.float32)], []
+def passage_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some texts at a time: features of each passage, and the range of
+    passages of each text. A passage has 64 words, the last one what is left;
+    an empty text is one empty passage."""
     for _, _, data, bounds in textvec.slices(texts):
         starts, ends, rows = textvec.word_bounds(data, bounds)
         words = np.diff(rows)
-        step = np.maximum(PASSAGE_WORDS, -(-words // MOST_PASSAGES))
-        passages = np.maximum(1, -(-words // step))
+        passages = np.maximum(1, -(-words // PASSAGE_WORDS))
         first = np.concatenate([[0], np.cumsum(passages)])
-        of_word = np.repeat(first[:-1], words) + (np.arange(len(starts)) - np.repeat(rows[:-1], words)) // np.repeat(step, words)
+        of_word = np.repeat(first[:-1], words) + (np.arange(len(starts)) - np.repeat(rows[:-1], words)) // PASSAGE_WORDS
         n = first[-1]
         count = np.bincount(of_word, minlength=n)
         # A byte belongs to the passage of the last word that began before it.
@@ -60,9 +61,7 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         again[1:] = (hashes[1:] == hashes[:-1]) & (of_word[1:] == of_word[:-1])
         extra = np.stack([distinct / np.maximum(1, count), np.minimum(length, 30) / 10, np.bincount(of_word, again, n) / np.maximum(1, count),
                           np.log1p(count) / 4, np.log1p(np.repeat(words, passages)) / 8], axis=1)
-        blocks.append(np.hstack([np.sqrt(pairs), extra]).astype(np.float32))
-        sizes.append(passages)
-    return np.concatenate(blocks), np.concatenate([[0], np.cumsum(np.concatenate(sizes or [np.zeros(0, np.int64)]))]).astype(np.int64)
+        yield np.hstack([np.sqrt(pairs), extra]).astype(np.float32), first
 
 
 class PassageAttention:
@@ -80,12 +79,24 @@ class PassageAttention:
         p, s = self.p, {"x": np.clip((features - self.mean) / self.spread, -5, 5)}
         s["h"] = np.tanh(s["x"] @ p["encode"] + p["shift"])
         s["t"], s["g"] = np.tanh(s["h"] @ p["tanh"]), 1 / (1 + np.exp(-(s["h"] @ p["gate"])))
-        raw = np.exp(np.clip((s["t"] * s["g"]) @ p["weigh"], -30, 30))
+        s["raw"] = raw = np.exp(np.clip((s["t"] * s["g"]) @ p["weigh"], -30, 30))
         s["a"] = raw / np.repeat(np.add.reduceat(raw, rows[:-1]), np.diff(rows))
         s["z"] = np.add.reduceat(s["h"] * s["a"][:, None], rows[:-1])
         s["y"] = 1 / (1 + np.exp(-np.clip(s["z"] @ p["score"] + p["bias"], -30, 30)))
         return s
 
+    def score(self, features: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The ``y`` of ``forward``, with attention summed over a bounded number
+        of passages at a time, however long the texts are."""
+        p, total, weight = self.p, 0, 0
+        for low in range(0, len(features), SCORED_PASSAGES):
+            part = features[low:low + SCORED_PASSAGES]
+            s = self.forward(part, np.arange(len(part) + 1))
+            row = np.searchsorted(rows, np.arange(low, low + len(part)), side="right") - 1
+            weight = weight + np.bincount(row, s["raw"], len(rows) - 1)
+            total = total + np.bincount(row, s["raw"] * (s["h"] @ p["score"]), len(rows) - 1)
+        return 1 / (1 + np.exp(-np.clip(total / weight + p["bias"], -30, 30)))
+
     def gradient(self, s: dict[str, np.ndarray], rows: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         p, n = self.p, len(labels)
         error = (s["y"] - labels) / n
@@ -122,13 +133,17 @@ class PassageAttention:
 def fit_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = 1500, text_column: str = "text", label_column: str = "quality",
                       id_column: str = "doc_id") -> PassageAttention:
     """Learn from about ``per_label`` rows of each label, 0 and 1; their
-    passage features (at most 128 passages a row) travel to the Spark driver.
+    passage features (at most 128 passages a row, evenly spread) travel to the Spark driver.
     Rare labels keep their natural share in the score. With no labelled rows
     every text scores 0.5."""
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
-        features, bounds = passage_features(texts)
-        return pa.array([features[a:b].astype(np.float16).tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
+        out = []
+        for features, rows in passage_features(texts):
+            for low, high in zip(rows, rows[1:]):
+                chosen = np.linspace(low, high - 1, min(high - low, LEARNED_PASSAGES)).astype(np.int64)
+                out.append(features[chosen].astype(np.float16).tobytes())
+        return pa.array(out, pa.binary())
 
     known = labels.select(id_column, label_column).where(F.col(label_column).isin(0, 1))
     # At most four times per_label rows, so no text has to be shuffled.
@@ -149,11 +164,7 @@ def score_quality(docs: DataFrame, model: PassageAttention, text_column: str = "
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        features, rows = passage_features(texts)
-        found = [np.zeros(0)]
-        for low in range(0, len(rows) - 1, 256):   # bounds the memory of the hidden layers
-            edges = rows[low:low + 257]
-            found.append(shared.value.forward(features[edges[0]:edges[-1]], edges - edges[0])["y"])
-        return pa.array(np.concatenate(found).astype(np.float64))
+        found = [shared.value.score(features, rows) for features, rows in passage_features(texts)]
+        return pa.array(np.concatenate([np.zeros(0), *found]).astype(np.float64))
 
     return docs.withColumn("score", score(text_column))
