@@ -188,6 +188,14 @@ def test_license_notices_and_where_they_stand(spark, empty):
     assert license_notices(empty).count() == 0
 
 
+def test_neighbouring_license_notices_stay_apart(spark):
+    two, three = (f"This work is licensed under the GNU General Public License, version {n}.\n" for n in (2, 3))
+    rows = [(k, "x " * k + two + three + three) for k in range(4)]
+    found = license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.start_word, r.end_word, r.license) for r in found) == [
+        (k, k + 12 * i, k + 12 * i + 12, name) for k in range(4) for i, name in enumerate(["GPL-2.0", "GPL-3.0", "GPL-3.0"])]
+
+
 def test_models_on_held_out_documents(spark, sf001, empty):
     rows = spark.read.parquet(f"{sf001}/documents.parquet").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id", "left")
     train, test = rows.where("doc_id % 5 != 0"), rows.where("doc_id % 5 = 0")

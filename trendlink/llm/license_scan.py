@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MISS = 1e-4
@@ -103,13 +103,19 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, w
                    .select("doc_id", "w.at", "w.part", F.explode(F.array_intersect(_bands(F.col("w.part"), number), F.array(*map(F.lit, marks)))).alias("band")))
         hits = (windows.join(F.broadcast(same.select("license", "notice", "wanted", F.explode("bands").alias("band"))), "band")
                 .withColumn("held", F.size(F.array_intersect("part", "wanted")) / F.size("wanted")).where(F.col("held") >= share)
-                .withColumn("places", F.filter(F.sequence(F.lit(1), F.size("part")), lambda i: F.array_contains("wanted", F.get("part", i - 1))))
-                .select("doc_id", "license", "notice", (F.col("at") + F.array_min("places") - 2).alias("start_word"),
-                        (F.col("at") + F.array_max("places") - 2 + words).alias("end_word"), "held").distinct())
+                # A window may also hold parts of a neighbouring notice: every run that is no longer than the notice allows is judged alone.
+                .withColumn("run", F.explode(F.filter(F.transform("part", lambda g, i: F.struct(i.alias("at"), F.when(
+                    F.array_contains("wanted", g), F.slice("part", i + 1, F.ceil(F.size("wanted") / share).cast("int"))).alias("grams"))), lambda r: r["grams"].isNotNull())))
+                .withColumn("got", F.array_intersect("run.grams", "wanted"))
+                .withColumn("held", F.size("got") / F.size("wanted")).where(F.col("held") >= share)
+                .withColumn("start_word", F.col("at") + F.col("run.at") - 1)
+                .select("doc_id", "license", "notice", "start_word", (F.col("start_word") - 1 + words + F.array_max(
+                    F.transform("got", lambda g: F.array_position("run.grams", g)))).alias("end_word"), "held", F.size("wanted").alias("size")).distinct())
         found = hits if found is None else found.unionByName(hits)
-    # Overlapping windows find one place several times, and like notices share places: the best match stays.
-    order = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
-    before = F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    best = F.max_by(F.struct("license", "notice", "start_word", "end_word", "held"), F.struct("held", F.col("end_word") - F.col("start_word"), "notice"))
-    return (found.withColumn("new", F.when(F.col("start_word") < before, 0).otherwise(1)).withColumn("place", F.sum("new").over(order))
-            .groupBy("doc_id", "place").agg(best.alias("best")).select("doc_id", "best.*"))
+    # Like notices share places: the best matches stay, each where no better one lies.
+    ranked = F.array_sort(F.collect_list(F.struct((-F.col("held")).alias("missed"), (-F.col("size")).alias("short"), (F.col("end_word") - F.col("start_word")).alias("span"),
+                                                  "start_word", "end_word", "notice", "license", "held")))
+    apart = lambda kept, hit: ~F.exists(kept, lambda k: (k["start_word"] < hit["end_word"]) & (hit["start_word"] < k["end_word"]))
+    best = F.aggregate("ranked", F.filter("ranked", lambda hit: F.lit(False)), lambda kept, hit: F.when(apart(kept, hit), F.concat(kept, F.array(hit))).otherwise(kept))
+    return (found.groupBy("doc_id").agg(ranked.alias("ranked")).select("doc_id", F.explode(best).alias("best"))
+            .select("doc_id", *[f"best.{c}" for c in ("license", "notice", "start_word", "end_word", "held")]))
