@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from trendlink.llm.components import connected_components
 from trendlink.llm.fingerprints import fingerprint, fingerprint_edits, likeness, passages
-from trendlink.llm.jaccard_join import similarity_classes
+from trendlink.llm.jaccard_join import _totals, shingle_sets, similarity_classes
 from trendlink.llm.language_id import fit_language_model, identify_language
 from trendlink.llm.license_scan import license_notices
 from trendlink.llm.mixing import capped_shares, mix_sources, route
@@ -120,6 +120,11 @@ def test_classes_equal_those_of_all_pairs(docs, empty, texts):
     assert similarity_classes(empty).count() == 0
 
 
+def test_equal_texts_have_equal_digests_anywhere_in_a_batch():
+    (_, _, hashes, bounds), = shingle_sets(pa.array(["one two three four five six", "other words"] * 50), 4)
+    assert len(set(_totals(hashes, bounds).tolist())) == 2
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7), (None, 3)], "a long, b long")
     found = {r.node: r.component for r in connected_components(edges).collect()}

@@ -51,7 +51,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, int, np.nda
 
 def _totals(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A digest of each set."""
-    sums = np.concatenate([[0], np.cumsum(textvec.mix(hashes.view(np.uint64)))]).astype(np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(textvec.mix(hashes.view(np.uint64)))])
     return textvec.mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
 
 
