@@ -13,9 +13,17 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendlink.llm.storage import stored
+
 MISS = 1e-4
 
-# Notices in common use, by SPDX identifier.
+# Notices in common use, by SPDX identifier. Sentences that several licenses
+# share are given with as much of what follows as tells them apart.
+_FREE = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+_CC = "This work is licensed under a Creative Commons {} 4.0 International License."
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "You may not use this file except in compliance with the License. You may obtain a copy of the License at"),
@@ -24,14 +32,35 @@ NOTICES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "either version 3 of the License, or (at your option) any later version"),
-    ("GPL-2.0", "either version 2 of the License, or (at your option) any later version"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("GPL-2.0", "This program is free software; " + _FREE.format("General Public License", ";", "2")),
+    ("GPL-3.0", "This program is free software: " + _FREE.format("General Public License", ",", "3")),
+    ("AGPL-3.0", "This program is free software: " + _FREE.format("Affero General Public License", ",", "3")),
+    ("LGPL-2.1", "This library is free software; " + _FREE.format("Lesser General Public License", ";", "2.1")),
+    ("LGPL-3.0", "This library is free software: " + _FREE.format("Lesser General Public License", ",", "3")),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-3-Clause", _BSD + """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."""),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software."),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("OFL-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-4.0", _CC.format("Attribution")),
+    ("CC-BY-SA-4.0", _CC.format("Attribution-ShareAlike")),
+    ("CC-BY-NC-4.0", _CC.format("Attribution-NonCommercial")),
+    ("CC-BY-ND-4.0", _CC.format("Attribution-NoDerivatives")),
+    ("CC-BY-NC-SA-4.0", _CC.format("Attribution-NonCommercial-ShareAlike")),
+    ("CC-BY-NC-ND-4.0", _CC.format("Attribution-NonCommercial-NoDerivatives")),
 ]
 
 
@@ -85,9 +114,10 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, w
         classes.setdefault((len(r["grams"]) - 1).bit_length(), []).append(r)
 
     # Cheap and lossless: a text without any required word cannot hold a notice.
-    rows = (docs.where(F.lower(text_column).rlike("|".join(anchors)))
-            .select(F.col(id_column).alias("doc_id"), _words(F.col(text_column)).alias("words"))
-            .select("doc_id", _grams("words", words).alias("grams")))
+    # The others are cut and hashed once for all classes.
+    rows = stored(docs.where(F.lower(text_column).rlike("|".join(anchors)))
+                  .select(F.col(id_column).alias("doc_id"), _words(F.col(text_column)).alias("words"))
+                  .select("doc_id", _grams("words", words).alias("grams")), "license-candidates")
     found = None
     for notices_ in classes.values():
         sizes = [len(r["grams"]) for r in notices_]
