@@ -23,12 +23,26 @@ from trendlink.llm.token_counts import read_tokenizer
 LEAST_LANGUAGE_SCORE = 0.2
 
 
+OWN = ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """Put columns that the stages do not know into one, so that none of them
+    clashes with what an operator adds."""
+    others = [c for c in docs.columns if c not in OWN]
+    return docs.select(*OWN, F.struct(*others).alias("_others")) if others else docs
+
+
+def _as_before(kept: DataFrame, docs: DataFrame) -> DataFrame:
+    return kept.select(*[c if c in OWN else F.col("_others")[c].alias(c) for c in docs.columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach, and fill in
     ``lang`` where it is missing. Texts without letters go."""
-    judged = identify_language(docs, fit_language_model(docs.where(F.col("lang").isNotNull())))
+    judged = identify_language(_set_apart(docs), fit_language_model(docs.where(F.col("lang").isNotNull())))
     kept = judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    return _as_before(kept.withColumn("lang", F.coalesce("lang", "lang_pred")), docs)
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -41,17 +55,17 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents of which nothing
     is left go, untouched ones keep their text as it is."""
-    cut = remove_repeats(docs).where((F.col("n_removed") < F.col("n_words")) | (F.col("n_removed") == 0))
+    cut = remove_repeats(_set_apart(docs)).where((F.col("n_removed") < F.col("n_words")) | (F.col("n_removed") == 0))
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return _as_before(cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)), docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat and leave out documents so that sources reach their weights."""
-    sized = docs.withColumns({"_size": word_count(F.col("text")), "_sources": F.array("source")})
+    sized = _set_apart(docs).withColumns({"_size": word_count(F.col("text")), "_sources": F.array("source")})
     sizes = {r[0]: int(r[1]) for r in sized.groupBy("source").agg(F.sum("_size")).collect()}
     mixed = mix_sources(sized, weighted_targets(sizes), "_size", "_sources", "doc_id")
-    return mixed.where(F.col("copies") > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    return _as_before(mixed.where(F.col("copies") > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))), docs)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

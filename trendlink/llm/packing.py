@@ -103,9 +103,11 @@ class Packer:
                 if not self.used and total:
                     self.size = 1 << (total.bit_length() - 1)
 
-    def fill(self, index: BlockIndex, lengths: np.ndarray) -> None:
-        """Place every document of the block once."""
+    def fill(self, index: BlockIndex, lengths: np.ndarray, names: list) -> None:
+        """Place every document of the block once. Copies of a document, which
+        have its name, go to other windows as long as anything else is left."""
         unused, seed = np.ones(index.n, bool), 0
+        inside: set = set()
         ranked: Iterator[int] = iter(())
         window = -1
         while True:
@@ -122,13 +124,16 @@ class Packer:
                     self.put(seed, 0, int(lengths[seed]))
                     if window != self.sequence:
                         continue
-                window = self.sequence
+                window, inside = self.sequence, {names[last]}
                 left = np.flatnonzero(unused)
                 ranked = iter(left[np.argsort(-index.scores(last)[left], kind="stable")])
-            row = next(ranked, None)
+            row = next((r for r in ranked if names[r] not in inside), None)
             if row is None:
-                return
+                if not unused.any():
+                    return
+                row = unused.argmax()
             unused[row] = False
+            inside.add(names[row])
             self.put(int(row), 0, int(lengths[row]))
 
 
@@ -173,7 +178,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = 4096, end
             keys = pa.concat_arrays([b[0] for b in block])
             ids, lengths, terms, words = (np.concatenate([b[i] for b in block]) for i in range(1, 5))
             packer = Packer(window, first_id)
-            packer.fill(BlockIndex(terms, np.concatenate([[0], np.cumsum(words)]), shared.value), lengths)
+            packer.fill(BlockIndex(terms, np.concatenate([[0], np.cumsum(words)]), shared.value), lengths, keys.to_pylist())
             packer.close()
             return packer.sequence + 1, emit(packer.pieces, keys, ids, np.concatenate([[0], np.cumsum(lengths)]))
 

@@ -8,12 +8,13 @@ hash alike; unlike runs collide with odds near 2**-64.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 18          # texts are handled in slices of about this size
+SLICE_BYTES, SLICE_ROWS = 1 << 18, 1 << 10   # texts are handled in slices of about this size
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _CODES = np.random.default_rng(20240506).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -70,16 +71,27 @@ def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker process lives on between
+    tasks and jobs, and would keep the most it ever needed."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a string column into runs of rows of about ``SLICE_BYTES`` (always
-    whole texts): first row, end row, their bytes, and row bounds in these."""
+    """Cut a string column into runs of at most ``SLICE_ROWS`` rows and about
+    ``SLICE_BYTES`` (always whole texts): first row, end row, their bytes, and
+    row bounds in these."""
     data, offsets = buffers(column)
     row, rows = 0, len(offsets) - 1
     while row < rows:
         end = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1
-        end = min(max(end, row + 1), rows)
+        end = min(max(end, row + 1), row + SLICE_ROWS, rows)
         yield row, end, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
+    release_memory()
 
 
 def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
