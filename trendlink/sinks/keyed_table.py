@@ -16,7 +16,7 @@ writes the current state as a single version of a new table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +46,11 @@ class KeyedTable:
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         out.write.mode("overwrite").parquet(f"{self.path}/run={run}/{VERSION_COL}={int(version)}")
 
+    def versions(self, run: str, numbers: Iterable[int]) -> DataFrame:
+        """Rows of these versions of a run. Only their folders are listed."""
+        paths = [f"{self.path}/run={run}/{VERSION_COL}={n}" for n in numbers]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
     def all_rows(self) -> DataFrame:
         """Every row of every committed version, with its ``version``."""
         try:
