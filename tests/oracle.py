@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["stream_records", "link_rows", "link_cells", "ref_cells", "trend_cells",
-          "consumer_offsets"]
+          "consumer_offsets", "record_arrivals"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -10,6 +10,8 @@ from trendlink.plans import trend_jobs
     ("news_trend", trend_jobs.NEWS_TREND_SQL),
     ("twitter_trend", trend_jobs.TWITTER_TREND_SQL),
     ("twitter_restart_resume", trend_jobs.TWITTER_RESTART_RESUME_SQL),
+    ("trend_restart_resume", trend_jobs.TREND_RESTART_RESUME_SQL),
+    ("trend_job_live_batches", trend_jobs.TREND_JOB_LIVE_BATCHES_SQL),
     ("trend_cells_read", trend_jobs.TREND_CELLS_READ_SQL),
     ("counts_to_cells_trends", trend_jobs.COUNTS_TO_CELLS_TRENDS_SQL),
 ])

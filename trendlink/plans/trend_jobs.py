@@ -10,18 +10,22 @@ contents. ``stored_trend_table`` computes the same table as one batch plan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlink.functions.cells import cell_to_long, cell_width, long_to_cell, text_to_cell
 from trendlink.functions.text import decode_utf8
-from trendlink.operators.records import select_topics
+from trendlink.operators.records import RECORD_KEY, select_topics
 from trendlink.operators.trends import (batch_top_k, batch_word_counts, prior_trend_table,
                                         topic_words, upsert_trend_table)
 from trendlink.session import scratch_path
 from trendlink.sources.stream import RecordSource
-from trendlink.sources.tables import consumer_offsets, stream_records, table_path, trend_cells
-from trendlink.streaming.trend_job import preset, read_trend_table, start_trend_job
+from trendlink.sources.tables import consumer_offsets, record_arrivals, stream_records, table_path, trend_cells
+from trendlink.streaming.trend_job import (PRESETS, TrendJobConfig, preset, read_rankings,
+                                           read_trend_table, start_trend_job)
 
 
 def resume_positions(records: DataFrame, offsets: DataFrame, group_id: str,
@@ -56,11 +60,13 @@ def _ranked(records: DataFrame, job: str) -> DataFrame:
     return batch_top_k(batch_word_counts(toks), cfg.k)
 
 
-def run_trend_job(spark: SparkSession, base_dir: str, job: str,
-                  resume: bool = False) -> DataFrame:
-    """Run trend job ``job`` over the stored records until they are used up
-    and return its table over the stored prior contents."""
-    cfg = preset(job)
+def _stream_again(spark: SparkSession, base_dir: str, job: str, resume: bool = False,
+                  config: TrendJobConfig | None = None,
+                  prepare: Callable[[DataFrame], DataFrame] | None = None) -> str:
+    """Run trend job ``job`` over the stored records until they are used up;
+    returns the path of the table it wrote. Read positions are recorded beside
+    it after every batch written."""
+    cfg = config or preset(job)
     scratch = scratch_path(spark, job)
     resume_from = None
     if resume:
@@ -71,12 +77,19 @@ def run_trend_job(spark: SparkSession, base_dir: str, job: str,
         spark, job, RecordSource("parquet", table_path(base_dir, "stream_records")),
         table_path=f"{scratch}/table", checkpoint=f"{scratch}/checkpoint",
         positions_path=f"{scratch}/positions", resume_from=resume_from,
-        trigger={"availableNow": True})
+        trigger={"availableNow": True}, config=cfg, prepare=prepare)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"{job} failed") from None
-    prior = prior_trend_table(trend_cells(spark, base_dir), cfg.table_name)
-    return read_trend_table(spark, f"{scratch}/table", prior)
+    return f"{scratch}/table"
+
+
+def run_trend_job(spark: SparkSession, base_dir: str, job: str,
+                  resume: bool = False) -> DataFrame:
+    """Run trend job ``job`` over the stored records until they are used up
+    and return its table over the stored prior contents."""
+    path = _stream_again(spark, base_dir, job, resume)
+    return read_trend_table(spark, path, prior_trend_table(trend_cells(spark, base_dir), preset(job).table_name))
 
 
 def news_trend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,10 +119,24 @@ def stored_trend_table(spark: SparkSession, base_dir: str, job: str,
 
 
 def trend_restart_resume(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-batch top 10 of what the news job reads after restarting at its
+    """Per-batch top 10 that the news job writes after restarting at its
     group's committed offsets."""
-    ranked = _ranked(_resumed_records(spark, base_dir, "news_trend"), "news_trend")
-    return ranked.select("batch_id", F.col("rank").cast("int").alias("rank"), "word", "n")
+    return read_rankings(spark, _stream_again(spark, base_dir, "news_trend", resume=True)).select("batch_id", "rank", "word", "n")
+
+
+def trend_job_live_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic and 2-second batch of arrival time, the top 10 words that a
+    live run of each trend job writes: what arrived together is ranked
+    together, whatever the records' own times. Records that never arrived do
+    not count."""
+    arrivals = record_arrivals(spark, base_dir)
+    found = None
+    for job in PRESETS.values():
+        path = _stream_again(spark, base_dir, job.name, config=replace(job, batch_time="arrival_time"),
+                             prepare=lambda stream: stream.join(arrivals, RECORD_KEY))
+        ranked = read_rankings(spark, path).select(F.lit(job.topics[0]).alias("topic"), "batch_id", "rank", "word", "n")
+        found = ranked if found is None else found.unionByName(ranked)
+    return found
 
 
 def trend_cells_read(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -173,6 +200,20 @@ SELECT coalesce(l.word, p.word) AS word, coalesce(l.n, p.n) AS n, l.batch_id
 FROM last l FULL JOIN prior p ON l.word = p.word""")
 
 
+def _live_batches_sql() -> str:
+    from trendlink.plans.words import _DISTINCT_RECORDS_SQL
+
+    return f"""WITH {_DISTINCT_RECORDS_SQL},
+c AS (SELECT w.topic, floor(epoch_us(a.arrival_time) / 2000000)::BIGINT AS batch_id, word, count(*) AS n
+      FROM word_rows w JOIN record_arrivals a USING (topic, "partition", "offset")
+      WHERE w.topic IN ('news', 'tweets') GROUP BY ALL)
+SELECT * FROM (SELECT topic, batch_id, row_number() OVER (PARTITION BY topic, batch_id ORDER BY n DESC, word)::INT
+                      AS rank, word, n FROM c) WHERE rank <= 10"""
+
+
+TREND_RESTART_RESUME_SQL = _trend_table_sql("news", "", "groupNewsTrend").split(",\nlast AS")[0] + """
+SELECT batch_id, rank::INT AS rank, word, n FROM ranked"""
+TREND_JOB_LIVE_BATCHES_SQL = _live_batches_sql()
 NEWS_TREND_SQL = _trend_table_sql("news", "newsTrendWords")
 TWITTER_TREND_SQL = _trend_table_sql("tweets", "twitterTrendWords")
 TWITTER_RESTART_RESUME_SQL = _trend_table_sql("tweets", "twitterTrendWords", "groupTwitterTrend")

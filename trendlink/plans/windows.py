@@ -9,14 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from trendlink.functions.text import decode_utf8, hashtags
 from trendlink.functions.timebuckets import bucket_id, bucket_id_to_start
 from trendlink.operators.ranking import top_k_per_group
-from trendlink.operators.records import distinct_records, select_topics
+from trendlink.operators.records import RECORD_KEY, distinct_records, select_topics
 from trendlink.operators.tokens import count_words
 from trendlink.operators.trends import topic_words
-from trendlink.sources.tables import stream_records
+from trendlink.session import scratch_path
+from trendlink.sources.schemas import STREAM_RECORDS
+from trendlink.sources.stream import RecordSource
+from trendlink.sources.tables import record_arrivals, stream_records
+from trendlink.streaming.window_job import read_window_trend, start_window_trend_job
 
 K = 10
 
@@ -197,27 +202,28 @@ SELECT make_timestamp(w * 600000000) AS window_start, rank, word, score FROM (
   FROM s WHERE score > 0) WHERE rank <= 10""")
 
 
-def event_time_window_trend(spark: SparkSession, base_dir: str, window_seconds: int = 60,
-                            delay_seconds: int = 600) -> DataFrame:
-    """Top 10 tweets words per one-minute event-time window, dropping records
-    that arrive later than a watermark, as a live stream would.
+def event_time_window_trend(spark: SparkSession, base_dir: str, pieces: int = 6) -> DataFrame:
+    """Top 10 tweets words per one-minute event-time window, as a live stream
+    ranks them: records more than 10 minutes behind the stream are dropped.
 
-    Records arrive in offset order within each partition; the watermark at a
-    record is the latest timestamp seen before it in its partition minus
-    ``delay_seconds``, and a record stamped before its watermark is dropped
-    (a streaming aggregation with ``withWatermark`` drops such rows too).
+    The stored tweets are streamed again in the order in which they arrived, in
+    ``pieces`` of equal arrival time, each read by one trigger after the other.
+    A record stamped later than it arrived counts at its arrival, so that
+    a wrong clock cannot push the watermark ahead.
     Returns (window_start, rank, word, n)."""
-    from trendlink.plans.stream_audit import with_prior_max_time
-
-    recs = distinct_records(select_topics(stream_records(spark, base_dir), ["tweets"]),
-                            ["timestamp", "value"])
-    timely = with_prior_max_time(recs).where(
-        F.col("prior_max").isNull()
-        | (F.unix_micros("timestamp") >= F.unix_micros("prior_max") - delay_seconds * 1_000_000))
-    toks = topic_words(timely, None, window_seconds)
-    counts = count_words(toks, by=["batch_id"])
-    return _ranked(counts, ["batch_id"]).select(
-        bucket_id_to_start("batch_id", window_seconds).alias("window_start"), "rank", "word", "n")
+    scratch = scratch_path(spark, "event-time-window-trend")
+    arrivals = record_arrivals(spark, base_dir).where(F.col("topic") == "tweets")
+    first, last = arrivals.agg(F.min(F.unix_micros("arrival_time")), F.max(F.unix_micros("arrival_time"))).first()
+    piece = F.floor((F.unix_micros("arrival_time") - F.lit(first)) * pieces / F.lit((last or 0) - (first or 0) + 1))
+    tweets = distinct_records(select_topics(stream_records(spark, base_dir), ["tweets"]), [f.name for f in STREAM_RECORDS])
+    (tweets.join(arrivals, RECORD_KEY).withColumns({"timestamp": F.least("timestamp", "arrival_time"), "piece": piece.cast("int")})
+     .select("piece", *[f.name for f in STREAM_RECORDS]).repartition("piece").write.partitionBy("piece").parquet(f"{scratch}/pieces"))
+    stored = spark.read.schema(StructType([*STREAM_RECORDS.fields, StructField("piece", IntegerType())])).parquet(f"{scratch}/pieces")
+    for number in range(pieces):
+        stored.where(F.col("piece") == number).drop("piece").write.mode("append").parquet(f"{scratch}/landed")
+        start_window_trend_job(spark, RecordSource("parquet", f"{scratch}/landed"), ["tweets"], f"{scratch}/table",
+                               f"{scratch}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    return read_window_trend(spark, f"{scratch}/table")
 
 
 def burst_forecast(spark: SparkSession, base_dir: str, minutes: int = 10,

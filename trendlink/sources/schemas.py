@@ -60,6 +60,13 @@ CONSUMER_OFFSETS = T.StructType([
     T.StructField("metadata", T.StringType()),
 ])
 
+RECORD_ARRIVALS = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("arrival_time", T.TimestampType()),
+])
+
 BY_NAME = {
     "stream_records": STREAM_RECORDS,
     "link_rows": LINK_ROWS,
@@ -67,6 +74,7 @@ BY_NAME = {
     "ref_cells": REF_CELLS,
     "trend_cells": TREND_CELLS,
     "consumer_offsets": CONSUMER_OFFSETS,
+    "record_arrivals": RECORD_ARRIVALS,
 }
 
 # Kafka's record layout, for the live source. Its key and value are binary,

@@ -47,3 +47,7 @@ def trend_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def consumer_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "consumer_offsets")
+
+
+def record_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "record_arrivals")
