@@ -27,20 +27,19 @@ def approx_distinct_words(spark: SparkSession, base_dir: str, rsd: float = 0.005
 
 
 def approx_heavy_hitters(spark: SparkSession, base_dir: str, support: float = 0.005,
-                         slack: float = 0.001) -> DataFrame:
+                         tracked: int = 20_000) -> DataFrame:
     """(topic, word, est): the words holding more than ``support`` of their
-    topic's word occurrences, with their counts.
+    topic's word occurrences, with estimated counts.
 
-    Counts are exact - a count per topic and word, summed map-side so a hot
-    word never reaches one task whole - which meets any error bound. The cut
-    lies at ``support - slack``, so words just under the support may also
-    appear. Topic totals are one row per topic."""
+    One pass keeps a frequent-items sketch per topic that tracks at most
+    ``tracked`` words, however many there are; sketches merge map-side. An
+    estimate is off by less than 5 / ``tracked`` of the topic's words, and the
+    cut lies half way between ``support`` and half of it."""
     toks = topic_words(stream_records(spark, base_dir), None, None, extra=["topic"])
-    counts = count_words(toks, by=["topic"])
-    totals = counts.groupBy("topic").agg(F.sum("n").alias("total"))
-    return (counts.join(totals, "topic")
-            .where(F.col("n") >= F.col("total") * (support - slack))
-            .select("topic", "word", F.col("n").cast("double").alias("est")))
+    found = toks.groupBy("topic").agg(F.count(F.lit(1)).alias("total"),
+                                      F.call_function("approx_top_k", F.col("word"), F.lit(int(4 / support)), F.lit(tracked)).alias("items"))
+    return (found.select("topic", "total", F.inline("items")).where(F.col("count") >= F.col("total") * support * 0.75)
+            .select("topic", F.col("item").alias("word"), F.col("count").cast("double").alias("est")))
 
 
 def approx_length_quantiles(spark: SparkSession, base_dir: str,

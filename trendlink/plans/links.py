@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from trendlink.functions.cells import long_to_cell, text_to_cell
 from trendlink.functions.text import ascii_words_of_bytes, decode_utf8, is_valid_utf8
-from trendlink.functions.urls import has_scheme, is_padded, url_host
+from trendlink.functions.urls import has_scheme, is_padded, resolve_url, url_host
 from trendlink.operators.cells import current_cells, merge_cell_writes
 from trendlink.operators.cells import unnest_cells as _unnest
+from trendlink.operators.cocitation import co_linked_pairs, most_related
+from trendlink.operators.history import validity_intervals
 from trendlink.operators.links import (backlink_count as _backlink_count, count_changes,
                                        link_edges, link_edges_with_writes, prior_counts)
 from trendlink.operators.ranking import top_k
@@ -227,3 +229,41 @@ def reciprocal_links(spark: SparkSession, base_dir: str) -> DataFrame:
     pairs = e.groupBy(a.alias("page_a"), b.alias("page_b")).agg(
         F.sum(forward).alias("n_ab"), F.sum(1 - forward).alias("n_ba"))
     return pairs.where((F.col("n_ab") > 0) & (F.col("n_ba") > 0))
+
+
+def _current_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest link cells (row_key, qualifier, value) without a null in them."""
+    whole = lambda c: (c["family"] == "links") & c["qualifier"].isNotNull() & c["version"].isNotNull() & c["value"].isNotNull()
+    rows = link_rows(spark, base_dir).withColumn("cells", F.filter("cells", whole))
+    return current_cells(rows, "links").select("row_key", "qualifier", "value")
+
+
+def related_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(page, rank, related, common, similarity): for every crawled page up to
+    10 pages that the same pages link to, by Jaccard similarity of the linking
+    pages; at least two must link to both."""
+    links = _current_links(spark, base_dir).select(F.col("row_key").alias("source"), F.col("value").alias("target"))
+    pages = link_rows(spark, base_dir).select(F.col("row_key").alias("target"))
+    return most_related(co_linked_pairs(links.where(F.col("source") != F.col("target")).distinct().join(pages, "target", "left_semi")))
+
+
+def resolved_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(row_key, qualifier, target, crawled): the absolute URL that each link
+    leads to, and whether that page is in the store. Links that lead to no web
+    page, such as ``mailto:``, are left out."""
+    written = F.regexp_replace(decode_utf8("value"), r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+\z", "")
+    links = (_current_links(spark, base_dir).withColumn("_written", written).where(F.col("_written") != "")
+             .withColumn("_page", decode_utf8("row_key"))
+             .select("row_key", "qualifier", resolve_url("_page", "_written").alias("target")).where(F.col("target").isNotNull()))
+    pages = link_rows(spark, base_dir).select(decode_utf8("row_key").alias("target")).distinct().withColumn("_known", F.lit(True))
+    return links.join(pages, "target", "left").select("row_key", "qualifier", "target", F.coalesce("_known", F.lit(False)).alias("crawled"))
+
+
+def link_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(row_key, qualifier, value, valid_from, valid_to, writes): what every
+    link cell held and when, from the scan's versions and the later writes."""
+    cells = _unnest(link_rows(spark, base_dir)).withColumn("source", F.lit(0)).unionByName(
+        link_cells(spark, base_dir).withColumn("source", F.lit(1)))
+    writes = cells.where((F.col("family") == "links") & F.col("row_key").isNotNull() & F.col("qualifier").isNotNull()
+                         & F.col("version").isNotNull() & F.col("value").isNotNull())
+    return validity_intervals(writes.drop("family"), ["row_key", "qualifier"])

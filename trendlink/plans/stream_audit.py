@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trendlink.functions.text import ascii_words_of_bytes, body_fault
 from trendlink.functions.timebuckets import bucket_id
 from trendlink.operators.records import RECORD_KEY, distinct_records
+from trendlink.operators.sessions import sessions
 from trendlink.sources.tables import consumer_offsets, stream_records
 
 # Offsets per chunk when scanning a partition in order (see out_of_order_records).
@@ -153,6 +154,14 @@ def key_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return agg.withColumn("share", F.col("records") / F.lit(float(max(total, 1))))
 
 
+def producer_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(key, session_start, session_end, records, topics): each producer's
+    messages in sessions without a pause of more than 10 minutes. Records
+    without a key are left out."""
+    recs = distinct_records(stream_records(spark, base_dir).where(F.col("key").isNotNull()), ["key", "timestamp"])
+    return sessions(recs, "key").withColumnRenamed("kinds", "topics")
+
+
 def batch_volume(spark: SparkSession, base_dir: str, seconds: int = 2) -> DataFrame:
     """Per topic and 2-second batch: records, body bytes, words, distinct words."""
     recs = distinct_records(stream_records(spark, base_dir), ["timestamp", "value"]).withColumn(
