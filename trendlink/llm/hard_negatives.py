@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlink.llm.split_tree import WINDOWS, VectorIndex
+from trendlink.llm.storage import stored
 
 ANY = 1 << 62
 
@@ -29,7 +30,7 @@ def hard_negatives(vectors: DataFrame, anchors: Column, positives: int = 5, nega
             [], "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long")
     asked = index.rows.where(anchors)
     anything = F.array(F.struct(F.lit(0).alias("positive_id"), F.lit(0).alias("positive_score"), F.lit(-ANY).alias("low"), F.lit(ANY).alias("high")))
-    near = index.search(asked.withColumn("windows", anything.cast(WINDOWS)), positives, same_label=True)
+    near = stored(index.search(asked.withColumn("windows", anything.cast(WINDOWS)), positives, same_label=True), "positives")
     score = F.col("score")
     window = F.struct(F.col("vec_id").alias("positive_id"), score.alias("positive_score"),
                       F.ceil(score * least_percent / F.lit(100)).alias("low"), F.floor(score * most_percent / F.lit(100)).alias("high"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlink.llm.page_blocks import Block, attributes, blocks
+from trendlink.llm.sampling import hashed_sample
 
 CELLS = 1 << 14                # weights of hashed features
 MARK = "data-main-text"        # names main text in labelled pages
@@ -156,7 +157,7 @@ def fit_page_model(labelled: DataFrame, most_pages: int = 1000, html_column: str
         return pa.array(out, pa.struct([("cells", pa.list_(pa.list_(pa.int32()))), ("labels", pa.list_(pa.int32()))]))
 
     html = F.col(html_column)
-    chosen = labelled.where(html.isNotNull()).select(html).orderBy(F.xxhash64(html), html).limit(most_pages)
+    chosen = hashed_sample(labelled.where(html.isNotNull()), most_pages, html_column)
     return fit_field([(r[0]["cells"], r[0]["labels"]) for r in chosen.select(encoded(html)).collect()])
 
 

@@ -191,7 +191,7 @@ class VectorIndex:
         The query's own leaf is searched first: its ``k``-th match narrows the
         window in which the other leaves are searched.
         """
-        first = self._scored(queries, k, same_label)
+        first = stored(self._scored(queries, k, same_label), "first-matches")
         bound = first.groupBy("vec_id_", "positive_id").agg(F.count("*").alias("n"), F.min("score").alias("score")).where(F.col("n") >= k)
         bound = bound.groupBy("vec_id_").agg(F.map_from_entries(F.collect_list(F.struct("positive_id", "score"))).alias("bounds"))
         narrow = F.transform("windows", lambda w: w.withField("low", F.greatest(w.low, F.coalesce(F.element_at("bounds", w.positive_id), w.low))))
@@ -208,7 +208,7 @@ class VectorIndex:
         narrowed = (queries.join(bound.withColumnRenamed("vec_id_", "vec_id"), "vec_id", "left")
                     .select("vec_id", "label", "vector", narrow.cast(WINDOWS).alias("windows"), "leaf"))
         routed = narrowed.mapInArrow(route, f"vec_id long, label string, vector binary, windows {WINDOWS}, leaf int")
-        return self._scored(routed, k, same_label).withColumnRenamed("vec_id_", "anchor_id")
+        return self._scored(stored(routed, "routed-queries"), k, same_label).withColumnRenamed("vec_id_", "anchor_id")
 
     def _scored(self, queries: DataFrame, k: int, same_label: bool) -> DataFrame:
         """Score the leaf that each query names and keep the best of each window."""
