@@ -66,14 +66,18 @@ def fit_language_model(rows: DataFrame, per_language: int = 400, landmarks: int
     if not found:
         return LanguageModel([], np.zeros((1 << BITS, 0), np.float32))
     languages = sorted({lang for lang, _ in found})
-    flags = np.unpackbits(np.frombuffer(b"".join(bits for _, bits in found), np.uint8).reshape(len(found), -1), axis=1).astype(np.float32)
-    flags /= np.sqrt(flags.sum(1, keepdims=True))
-    chosen = np.random.default_rng(7).permutation(len(found))[:landmarks]
-    marks = flags[chosen]
+    bits = np.frombuffer(b"".join(row for _, row in found), np.uint8).reshape(len(found), -1)
+
+    def unit(rows: np.ndarray) -> np.ndarray:
+        flags = np.unpackbits(rows, axis=1).astype(np.float32)
+        return flags / np.sqrt(flags.sum(1, keepdims=True))
+
+    marks = unit(bits[np.random.default_rng(7).permutation(len(found))[:landmarks]])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     kept = values > 1e-6 * values.max()
     whiten = vectors[:, kept] / np.sqrt(values[kept])
-    seen = (flags @ marks.T) @ whiten
+    # Only landmarks are held as numbers; other rows are unpacked a few at a time.
+    seen = np.concatenate([unit(bits[at:at + ROWS]) @ marks.T for at in range(0, len(bits), ROWS)]) @ whiten
     seen = np.hstack([seen, np.ones((len(seen), 1))])
     target = np.where(np.array([lang for lang, _ in found])[:, None] == np.array(languages), 1.0, -1.0)
     weight = np.array([1 / max(1, (target[:, k] > 0).sum()) for k in range(len(languages))])[target.argmax(1)]
