@@ -202,27 +202,30 @@ SELECT make_timestamp(w * 600000000) AS window_start, rank, word, score FROM (
   FROM s WHERE score > 0) WHERE rank <= 10""")
 
 
-def event_time_window_trend(spark: SparkSession, base_dir: str, pieces: int = 6) -> DataFrame:
+def event_time_window_trend(spark: SparkSession, base_dir: str, delay_seconds: int = 600, pieces: int = 6) -> DataFrame:
     """Top 10 tweets words per one-minute event-time window, as a live stream
-    ranks them: records more than 10 minutes behind the stream are dropped.
+    ranks them: records more than ``delay_seconds`` behind the stream are dropped.
 
     The stored tweets are streamed again in the order in which they arrived, in
     ``pieces`` of equal arrival time, each read by one trigger after the other.
-    A record stamped later than it arrived counts at its arrival, so that
-    a wrong clock cannot push the watermark ahead.
+    A record stamped more than the delay after its arrival comes from a wrong
+    clock and counts at its arrival, so that it cannot push the watermark ahead.
     Returns (window_start, rank, word, n)."""
     scratch = scratch_path(spark, "event-time-window-trend")
     arrivals = record_arrivals(spark, base_dir).where(F.col("topic") == "tweets")
     first, last = arrivals.agg(F.min(F.unix_micros("arrival_time")), F.max(F.unix_micros("arrival_time"))).first()
     piece = F.floor((F.unix_micros("arrival_time") - F.lit(first)) * pieces / F.lit((last or 0) - (first or 0) + 1))
     tweets = distinct_records(select_topics(stream_records(spark, base_dir), ["tweets"]), [f.name for f in STREAM_RECORDS])
-    (tweets.join(arrivals, RECORD_KEY).withColumns({"timestamp": F.least("timestamp", "arrival_time"), "piece": piece.cast("int")})
+    ahead = F.unix_micros("timestamp") - F.unix_micros("arrival_time") > F.lit(delay_seconds * 1_000_000)
+    time = F.when(ahead, F.col("arrival_time")).otherwise(F.col("timestamp"))
+    (tweets.join(arrivals, RECORD_KEY).withColumns({"timestamp": time, "piece": piece.cast("int")})
      .select("piece", *[f.name for f in STREAM_RECORDS]).repartition("piece").write.partitionBy("piece").parquet(f"{scratch}/pieces"))
     stored = spark.read.schema(StructType([*STREAM_RECORDS.fields, StructField("piece", IntegerType())])).parquet(f"{scratch}/pieces")
     for number in range(pieces):
         stored.where(F.col("piece") == number).drop("piece").write.mode("append").parquet(f"{scratch}/landed")
         start_window_trend_job(spark, RecordSource("parquet", f"{scratch}/landed"), ["tweets"], f"{scratch}/table",
-                               f"{scratch}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+                               f"{scratch}/checkpoint", delay=f"{delay_seconds} seconds",
+                               trigger={"availableNow": True}).awaitTermination()
     return read_window_trend(spark, f"{scratch}/table")
 
 
