@@ -58,8 +58,8 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The ``k`` vectors of highest inner product for each query, without
     itself: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
-    Both tables have ``vec_id`` and ``vector``, an array of long of one
-    length. Rows with a null id, vector or component take no part. Equal
+    Both tables have ``vec_id`` and ``vector``, an array of long; a shorter one
+    counts as padded with zeros. Rows with a null id, vector or component take no part. Equal
     scores go to the smaller id; a repeated vector row counts once. Every
     block of queries meets every block of vectors as one row of work.
     """
@@ -74,6 +74,10 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         return packed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)).cast("array<long>")))
 
     vectors, queries = usable(vectors), usable(queries)
+    longest = F.max(F.size("vector"))
+    width = max(t.agg(longest).first()[0] or 0 for t in (vectors, queries))
+    vectors, queries = (t.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("vector"))))
+                        for t in (vectors, queries))
     n_vectors, n_queries = (-(-max(1, t.count()) // size) for t, size in ((vectors, VECTOR_BLOCK), (queries, QUERY_BLOCK)))
     pairs = blocks(queries, n_queries, "q", "v", n_vectors).join(blocks(vectors, n_vectors, "v", "q", n_queries), ["q", "v"])
 
