@@ -1,57 +1,139 @@
-"""Exact top-k search by inner product over integer vectors.
+"""Exact top-k search by inner product over integer vectors, by a
+vector-approximation file.
 
-Vectors are held in blocks with an approximation of one byte a component. For
-a block of queries the approximations are scanned first and bound every score;
-exact vectors are then read from the most promising bound on, until no unread
-vector can reach the k-th score found.
+Every component is quantised to one byte, by a grid over the whole table. Only
+these cells are scanned: for each query they bound the score of every vector
+from below and above. Vectors that ``k`` others surely beat are dropped; exact
+vectors are read for the rest alone, highest bound first, until no unread one
+can reach the k-th score.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERY_BLOCK, VECTOR_BLOCK = 1024, 4096
-
-
-def block_top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int):
-    """Exact top ``k`` of one block for each query: query ids, ids and scores.
-    Equal scores go to the smaller id; a query's own id takes no part."""
-    low = vectors.min(0)
-    width = (vectors.max(0) - low) // 256 + 1
-    cells = ((vectors - low) // width).astype(np.uint8)
-    centres = low + cells * width.astype(np.float64) + (width - 1) / 2
-    reach = np.abs(queries).astype(np.float64) @ ((width - 1) / 2)
-    near = queries.astype(np.float64) @ centres.T
-    # Rounding of the scan itself, so that bounds stay bounds.
-    reach = reach + 1e-12 * (np.abs(queries).astype(np.float64) @ np.abs(centres).max(0)) + 1e-9
-    found = []
-    for row, query in enumerate(queries):
-        near[row, ids == query_ids[row]] = -np.inf
-        most = min(k * 2, len(ids))
-        best_ids, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        order = np.argpartition(-near[row], most - 1)[:most]
-        read = 0
-        while True:
-            chunk = order[read:]
-            chunk = chunk[near[row, chunk] > -np.inf]
-            best_ids, best = np.append(best_ids, ids[chunk]), np.append(best, vectors[chunk] @ query)
-            keep = np.lexsort((best_ids, -best))[:k]
-            best_ids, best = best_ids[keep], best[keep]
-            if most == len(ids):
-                break
-            certain = len(best) == k and near[row, order].min() + reach[row] < best[-1]
-            if certain:
-                break
-            read, most = most, min(most * 4, len(ids))
-            wider = np.argpartition(-near[row], most - 1)[:most]
-            order = np.concatenate([order, np.setdiff1d(wider, order, assume_unique=True)])
-        found.append((np.full(len(best), query_ids[row]), best_ids, best))
-    return tuple(np.concatenate(x) for x in zip(*found))
+from trendlink.llm.split_tree import packed, unpacked
+from trendlink.llm.storage import stored
+
+BLOCK_BYTES = 1 << 20          # cells, or exact queries, of one block
+SCORES = 1 << 21               # scores held at a time
+PAIRS = "query_id long, vec_id long, low long, high long"
+
+
+@dataclass
+class Grid:
+    """Lowest value of each component and the number of values in a cell."""
+    low: np.ndarray
+    step: np.ndarray
+
+    def cells(self, vectors: np.ndarray) -> np.ndarray:
+        return ((vectors.astype(np.uint64) - self.low.astype(np.uint64)) // self.step.astype(np.uint64)).astype(np.uint8)
+
+    def bounds(self, queries: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest score that each query can have with each row of cells, and
+        by how much the true score may exceed it."""
+        weights = queries * self.step
+        base = queries @ self.low + np.minimum(queries, 0) @ (self.step - 1)
+        largest = np.abs(weights.astype(np.float64)).sum(1).max(initial=0) * 255
+        # Whole numbers below these limits are exact in floating point.
+        kind = np.float32 if largest < 2 ** 24 else np.float64 if largest < 2 ** 53 else np.int64
+        return (weights.astype(kind) @ cells.T.astype(kind)).astype(np.int64) + base[:, None], np.abs(queries) @ (self.step - 1)
+
+
+def possible_matches(grid: Grid, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, cells: np.ndarray, k: int) -> list[np.ndarray]:
+    """Rows of one block that may be among a query's best ``k``: query ids, ids,
+    least and greatest possible scores. A query's own id takes no part."""
+    out = [[np.zeros(0, np.int64)] for _ in range(4)]
+    at_once = max(1, SCORES // max(1, len(ids)))
+    for start in range(0, len(queries), at_once):
+        lowest, spread = grid.bounds(queries[start:start + at_once], cells)
+        for query, low, more in zip(query_ids[start:start + at_once], lowest, spread):
+            others = np.flatnonzero(ids != query)
+            if len(others) > k:
+                kth = np.partition(low[others], len(others) - k)[len(others) - k]
+                others = others[low[others] >= kth - more]
+                if more == 0:                       # these scores are exact: ties are settled here
+                    others = others[np.lexsort((ids[others], -low[others]))[:k]]
+            for column, values in zip(out, (np.full(len(others), query), ids[others], low[others], low[others] + more)):
+                column.append(values)
+    return [np.concatenate(x) for x in out]
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    return (rows.select(F.col("vec_id").cast("long"), "vector")
+            .where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull()))
+            .groupBy("vec_id").agg(F.min("vector").alias("vector")))
+
+
+def _fit_grid(vectors: DataFrame, width: int) -> Grid:
+    """The range of every component over all vectors, in 256 cells."""
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                rows = unpacked(batch.column(0))
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(width)), pa.array(rows.min(0)), pa.array(rows.max(0))], names=["i", "low", "high"])
+
+    found = vectors.select("vector").mapInArrow(ranges, "i long, low long, high long").groupBy("i").agg(F.min("low"), F.max("high")).collect()
+    low, high = np.zeros(width, np.int64), np.zeros(width, np.int64)
+    for i, least, most in found:
+        low[i], high[i] = least, most
+    return Grid(low, ((high.astype(np.uint64) - low.astype(np.uint64)) // np.uint64(256)).astype(np.int64) + 1)
+
+
+def _packed_rows(rows: DataFrame, width: int) -> DataFrame:
+    """Vectors of equal length as one binary value each."""
+    padded = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("vector")))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, width)
+            yield pa.RecordBatch.from_arrays([batch.column(0), packed(vectors)], names=["vec_id", "vector"])
+
+    return rows.select("vec_id", padded.alias("vector")).mapInArrow(pack, "vec_id long, vector binary")
+
+
+def scan_cells(vectors: DataFrame, queries: DataFrame, grid: Grid, k: int) -> DataFrame:
+    """Scan the cells of all vectors for every query: pairs that can be among
+    the best ``k``, with bounds of their score and ``place``, their order by
+    upper bound. Both tables have packed vectors. Every block of queries meets
+    every block of cells; of the vectors only cells are shuffled."""
+    width = len(grid.low)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = np.ascontiguousarray(grid.cells(unpacked(batch.column(1)))) if batch.num_rows else np.zeros((0, width), np.uint8)
+            offsets = np.arange(len(cells) + 1, dtype=np.int32) * np.int32(width)
+            column = pa.Array.from_buffers(pa.binary(), len(cells), [None, pa.py_buffer(offsets), pa.py_buffer(cells)])
+            yield pa.RecordBatch.from_arrays([batch.column(0), column], names=["vec_id", "cells"])
+
+    def dealt(rows: DataFrame, number: int, own: str, others: int, other: str) -> DataFrame:
+        return (rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(number)).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
+
+    n_queries, n_vectors = (-(-max(1, rows.count() * width * size) // BLOCK_BYTES) for rows, size in ((queries, 8), (vectors, 1)))
+    asked = dealt(queries, n_queries, "q", n_vectors, "v")
+    cells = dealt(vectors.mapInArrow(encode, "vec_id long, cells binary"), n_vectors, "v", n_queries, "q")
+
+    def match(asked: pa.Table, rows: pa.Table) -> pa.Table:
+        found = [np.zeros(0, np.int64)] * 4
+        if asked.num_rows and rows.num_rows:
+            block = np.frombuffer(b"".join(rows["cells"].to_pylist()), np.uint8).reshape(rows.num_rows, width)
+            found = possible_matches(grid, asked["vec_id"].to_numpy(), unpacked(asked["vector"]), rows["vec_id"].to_numpy(), block, k)
+        return pa.table([pa.array(x) for x in found], names=["query_id", "vec_id", "low", "high"])
+
+    pairs = asked.groupBy("q", "v").cogroup(cells.groupBy("q", "v")).applyInArrow(match, PAIRS)
+    surest = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("low"), "vec_id"))
+    # The k-th best lower bound; with fewer pairs, all may be among the best.
+    kth = F.max(F.when(F.col("sure") == k, F.col("low"))).over(Window.partitionBy("query_id"))
+    kept = pairs.withColumn("sure", surest).withColumn("kth", kth).where(F.col("kth").isNull() | (F.col("high") >= F.col("kth")))
+    order = Window.partitionBy("query_id").orderBy(F.desc("high"), "vec_id")
+    return kept.select("query_id", "vec_id", "low", "high", F.row_number().over(order).alias("place"))
 
 
 def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -59,38 +141,27 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     itself: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and ``vector``, an array of long; a shorter one
-    counts as padded with zeros. Rows with a null id, vector or component take no part. Equal
-    scores go to the smaller id; a repeated vector row counts once. Every
-    block of queries meets every block of vectors as one row of work.
+    counts as padded with zeros, and scores must fit 64 bits. Rows with a null
+    id, vector or component take no part. Of rows with one id the least vector
+    counts. Equal scores go to the smaller id.
     """
-    def usable(rows: DataFrame) -> DataFrame:
-        return (rows.select(F.col("vec_id").cast("long"), "vector")
-                .where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull()))
-                .dropDuplicates(["vec_id"]))
-
-    def blocks(rows: DataFrame, number: int, own: str, other: str, others: int) -> DataFrame:
-        packed = (rows.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(number)).alias(own))
-                  .agg(F.collect_list(F.struct("vec_id", "vector")).alias(f"{own}_rows")))
-        return packed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)).cast("array<long>")))
-
-    vectors, queries = usable(vectors), usable(queries)
-    longest = F.max(F.size("vector"))
-    width = max(t.agg(longest).first()[0] or 0 for t in (vectors, queries))
-    vectors, queries = (t.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("vector"))))
-                        for t in (vectors, queries))
-    n_vectors, n_queries = (-(-max(1, t.count()) // size) for t, size in ((vectors, VECTOR_BLOCK), (queries, QUERY_BLOCK)))
-    pairs = blocks(queries, n_queries, "q", "v", n_vectors).join(blocks(vectors, n_vectors, "v", "q", n_queries), ["q", "v"])
-
-    def matrix(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = rows.field("vec_id").to_numpy(zero_copy_only=False)
-        return ids, rows.field("vector").flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                out = block_top_k(*matrix(batch.column(0)[i].values), *matrix(batch.column(1)[i].values), k)
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in out], names=["query_id", "vec_id", "score"])
+    known, asked = _usable(vectors), _usable(queries)
+    # Of equal vectors, only the first k other than the query can be among its best.
+    alike = Window.partitionBy("vector").orderBy("vec_id")
+    known = stored(known.withColumn("_copy", F.row_number().over(alike)).where(F.col("_copy") <= k + 1).drop("_copy"), "vectors")
+    asked = stored(asked, "queries")
+    # Without any component, a component of zero stands for all.
+    width = max(1, *(t.agg(F.max(F.size("vector"))).first()[0] or 0 for t in (known, asked)))
+    cells_of, asked_of = _packed_rows(known, width), _packed_rows(asked, width)
+    pairs = stored(scan_cells(cells_of, asked_of, _fit_grid(cells_of, width), k), "possible-matches")
+
+    def read(pairs: DataFrame) -> DataFrame:
+        product = F.zip_with("_asked", "vector", lambda x, y: F.coalesce(x * y, F.lit(0).cast("long")))
+        return (pairs.join(known, "vec_id").join(asked.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("_asked")), "query_id")
+                .select("query_id", "vec_id", F.aggregate(product, F.lit(0).cast("long"), lambda total, x: total + x).alias("score")))
 
-    found = pairs.select("q_rows", "v_rows").mapInArrow(search, "query_id long, vec_id long, score long")
-    first = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", first).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    first = stored(read(pairs.where(F.col("place") <= k)), "first-matches")
+    reached = first.groupBy("query_id").agg(F.min("score").alias("_reached"))
+    unread = pairs.where(F.col("place") > k).join(reached, "query_id").where(F.col("high") >= F.col("_reached")).drop("_reached")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return first.unionByName(read(unread)).withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
