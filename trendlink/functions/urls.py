@@ -25,6 +25,12 @@ def url_host(url: Column | str) -> Column:
     return F.when(F.instr(u, "://") > 0, F.lower(host))
 
 
+def site_of(url: Column | str) -> Column:
+    """Host of an absolute URL, without user and port."""
+    authority = F.regexp_extract(_col(url), r"(?s)^[^:/?#]+://([^/?#]*)", 1)
+    return F.regexp_replace(F.regexp_replace(authority, r"(?s)^.*@", ""), r":[0-9]*\z", "")
+
+
 def has_scheme(url: Column | str) -> Column:
     """True when the URL starts with a scheme followed by ':'."""
     return _col(url).rlike(SCHEME_PREFIX)

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlink.session import checkpoint_root
+
 
 def _order(score: str, tie: str):
     return [F.col(score).desc(), F.col(tie).asc()]
@@ -36,10 +38,9 @@ def top_k_per_group(df: DataFrame, group: Iterable[str], k: int, score: str = "n
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
 
 
-def sort_by_count(counts: DataFrame, score: str = "n", tie: str = "word",
-                  pos: str = "pos") -> DataFrame:
-    """Every row ordered by ``score`` descending then ``tie`` ascending, with
-    its 1-based position in that order; rows come back in position order.
+def numbered(df: DataFrame, order: Iterable[Column], pos: str = "pos") -> DataFrame:
+    """Every row with its 1-based position in ``order``; rows come back in
+    that order.
 
     Positions come from a distributed sort, not from a window over a single
     partition: the range-partitioned sort is checkpointed (so both passes
@@ -49,7 +50,8 @@ def sort_by_count(counts: DataFrame, score: str = "n", tie: str = "word",
     partition, so its size is bounded by the partition count - supplies each
     partition's offset through a broadcast join.
     """
-    ordered = (counts.orderBy(*_order(score, tie))
+    checkpoint_root(df.sparkSession)
+    ordered = (df.orderBy(*order)
                .withColumn("_mid", F.monotonically_increasing_id())
                .checkpoint(eager=True))
     part = F.shiftright(F.col("_mid"), 33)
@@ -64,3 +66,29 @@ def sort_by_count(counts: DataFrame, score: str = "n", tie: str = "word",
             .join(F.broadcast(offsets), "_part")
             .withColumn(pos, (F.col("_offset") + local + 1).cast("long"))
             .drop("_part", "_mid", "_offset"))
+
+
+def sort_by_count(counts: DataFrame, score: str = "n", tie: str = "word",
+                  pos: str = "pos") -> DataFrame:
+    """Every row ordered by ``score`` descending then ``tie`` ascending, with
+    its 1-based position in that order; rows come back in position order."""
+    return numbered(counts, _order(score, tie), pos)
+
+
+def place_in_group(df: DataFrame, group: list[str], order: Iterable[Column], place: str) -> DataFrame:
+    """Every row with its 1-based place within its group. One sort over all
+    rows serves every group, so a very large group is spread over many tasks."""
+    placed = numbered(df, [*[F.col(c) for c in group], *order], "_at")
+    first = placed.groupBy(*group).agg(F.min("_at").alias("_first"))
+    return placed.join(first, group).withColumn(place, F.col("_at") - F.col("_first") + 1).drop("_at", "_first")
+
+
+def exact_percentiles(df: DataFrame, group: list[str], value: str, percents: dict[str, int]) -> DataFrame:
+    """Per group the number of its rows as ``records`` and, under each name of
+    ``percents``, the smallest value that so many percent of the rows do not
+    exceed. Values are exact and groups of any size are spread over tasks."""
+    placed = numbered(df.select(*group, value), [F.col(c) for c in [*group, value]], "_at")
+    spans = placed.groupBy(*group).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("records"))
+    at = lambda percent: F.col("_at") - F.col("_first") + 1 == F.ceil(F.col("records") * percent / 100)
+    return placed.join(spans, group).groupBy(*group, "records").agg(
+        *[F.max(F.when(at(percent), F.col(value))).alias(name) for name, percent in percents.items()])

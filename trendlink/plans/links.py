@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from trendlink.functions.cells import long_to_cell, text_to_cell
 from trendlink.functions.text import ascii_words_of_bytes, decode_utf8, is_valid_utf8
-from trendlink.functions.urls import has_scheme, is_padded, resolve_url, url_host
+from trendlink.functions.urls import has_scheme, is_padded, resolve_url, site_of, url_host
 from trendlink.operators.cells import current_cells, merge_cell_writes
 from trendlink.operators.cells import unnest_cells as _unnest
 from trendlink.operators.cocitation import co_linked_pairs, most_related
 from trendlink.operators.history import validity_intervals
 from trendlink.operators.links import (backlink_count as _backlink_count, count_changes,
                                        link_edges, link_edges_with_writes, prior_counts)
-from trendlink.operators.ranking import top_k
+from trendlink.operators.ranking import numbered, place_in_group, top_k
 from trendlink.session import scratch_path
 from trendlink.sources.tables import link_cells, link_rows, ref_cells
 from trendlink.streaming.backlinks_job import run_backlinks_job
@@ -247,14 +247,19 @@ def related_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return most_related(co_linked_pairs(links.where(F.col("source") != F.col("target")).distinct().join(pages, "target", "left_semi")))
 
 
+def _resolved(links: DataFrame) -> DataFrame:
+    """Add ``target``, the absolute web address of each link's value; links
+    without one are left out."""
+    written = F.regexp_replace(decode_utf8("value"), r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+\z", "")
+    return (links.withColumn("_written", written).where(F.col("_written") != "").withColumn("_page", decode_utf8("row_key"))
+            .withColumn("target", resolve_url("_page", "_written")).where(F.col("target").isNotNull()).drop("_written", "_page"))
+
+
 def resolved_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """(row_key, qualifier, target, crawled): the absolute URL that each link
     leads to, and whether that page is in the store. Links that lead to no web
     page, such as ``mailto:``, are left out."""
-    written = F.regexp_replace(decode_utf8("value"), r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+\z", "")
-    links = (_current_links(spark, base_dir).withColumn("_written", written).where(F.col("_written") != "")
-             .withColumn("_page", decode_utf8("row_key"))
-             .select("row_key", "qualifier", resolve_url("_page", "_written").alias("target")).where(F.col("target").isNotNull()))
+    links = _resolved(_current_links(spark, base_dir)).select("row_key", "qualifier", "target")
     pages = link_rows(spark, base_dir).select(decode_utf8("row_key").alias("target")).distinct().withColumn("_known", F.lit(True))
     return links.join(pages, "target", "left").select("row_key", "qualifier", "target", F.coalesce("_known", F.lit(False)).alias("crawled"))
 
@@ -267,3 +272,41 @@ def link_history(spark: SparkSession, base_dir: str) -> DataFrame:
     writes = cells.where((F.col("family") == "links") & F.col("row_key").isNotNull() & F.col("qualifier").isNotNull()
                          & F.col("version").isNotNull() & F.col("value").isNotNull())
     return validity_intervals(writes.drop("family"), ["row_key", "qualifier"])
+
+
+def _store_now(spark: SparkSession, base_dir: str, family: str | None = None) -> DataFrame:
+    """Current cells of the link store after the later writes; cells with a
+    null in them are ignored. Anchor texts stay behind."""
+    whole = lambda c: c["family"].isNotNull() & c["qualifier"].isNotNull() & c["version"].isNotNull() & c["value"].isNotNull()
+    slim = lambda c: c.withField("value", F.when(c["family"] != "anchors", c["value"]))
+    rows = link_rows(spark, base_dir).withColumn("cells", F.transform(F.filter("cells", whole), slim))
+    return merge_cell_writes(rows, link_cells(spark, base_dir).dropna(), family)
+
+
+def _known_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return link_rows(spark, base_dir).select("row_key").union(link_cells(spark, base_dir).select("row_key")).distinct()
+
+
+def page_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(row_key, title, lang, last_crawl, out_links, in_links) of every page in
+    the store, after the later writes. Links are counted in cells."""
+    cells = _store_now(spark, base_dir)
+    is_link = F.col("family") == "links"
+    meta = lambda name: F.max(F.when((F.col("family") == "meta") & (F.col("qualifier") == name), decode_utf8("value"))).alias(name)
+    own = cells.groupBy("row_key").agg(meta("title"), meta("lang"), F.max("version").alias("last_crawl"), F.count(F.when(is_link, 1)).alias("out_links"))
+    linked = cells.where(is_link).groupBy(F.col("value").alias("row_key")).agg(F.count(F.lit(1)).alias("in_links"))
+    return (_known_pages(spark, base_dir).join(own, "row_key", "left").join(linked, "row_key", "left")
+            .fillna(0, ["out_links", "in_links"]))
+
+
+def crawl_frontier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(url, host, pages, turn, position): linked pages that were never crawled,
+    in the order to crawl them. Hosts take turns, each with its most linked page
+    first; ``pages`` is the number of pages that link to it."""
+    links = _resolved(_store_now(spark, base_dir, "links")).select(F.col("target").alias("url"), "row_key").distinct()
+    known = _known_pages(spark, base_dir).select(decode_utf8("row_key").alias("url"))
+    wanted = (links.groupBy("url").agg(F.count(F.lit(1)).alias("pages")).join(known, "url", "left_anti")
+              .select("url", site_of("url").alias("host"), "pages"))
+    most_linked = [F.desc("pages"), F.asc("url")]
+    queue = numbered(place_in_group(wanted, ["host"], most_linked, "turn"), [F.asc("turn"), *most_linked], "position")
+    return queue.select("url", "host", "pages", "turn", "position")

@@ -11,14 +11,25 @@ from pyspark.sql import functions as F
 
 from trendlink.functions.text import ascii_words_of_bytes, body_fault
 from trendlink.functions.timebuckets import bucket_id
+from trendlink.operators.ranking import exact_percentiles
 from trendlink.operators.records import RECORD_KEY, distinct_records
 from trendlink.operators.sessions import sessions
-from trendlink.sources.tables import consumer_offsets, stream_records
+from trendlink.sources.tables import consumer_offsets, record_arrivals, stream_records
 
 # Offsets per chunk when scanning a partition in order (see out_of_order_records).
 OFFSET_CHUNK = 1 << 20
 
 
+def arrival_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(topic, minute, records, median_us, p99_us, max_us): how long after
+    their own time records arrived, by minute of arrival. Delays are negative
+    where a producer's clock runs ahead."""
+    records = distinct_records(stream_records(spark, base_dir), ["timestamp"]).join(record_arrivals(spark, base_dir), RECORD_KEY)
+    delays = records.select("topic", F.date_trunc("minute", "arrival_time").alias("minute"),
+                            (F.unix_micros("arrival_time") - F.unix_micros("timestamp")).alias("delay"))
+    return exact_percentiles(delays, ["topic", "minute"], "delay", {"median_us": 50, "p99_us": 99, "max_us": 100})
+
+
 def record_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every record once, as stored, with how many copies were stored."""
     recs = stream_records(spark, base_dir)
