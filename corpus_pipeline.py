@@ -16,7 +16,7 @@ from trendlink.llm.jaccard_join import similarity_classes
 from trendlink.llm.language_id import UNKNOWN, fit_language_model, identify_language
 from trendlink.llm.mixing import mix_sources, weighted_targets, word_count
 from trendlink.llm.packing import pack_documents
-from trendlink.llm.storage import stored
+from trendlink.llm.storage import small_batches, stored
 from trendlink.llm.substring_dedup import remove_repeats
 from trendlink.llm.token_counts import read_tokenizer
 
@@ -40,6 +40,7 @@ def _as_before(kept: DataFrame, docs: DataFrame) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach, and fill in
     ``lang`` where it is missing. Texts without letters go."""
+    small_batches(spark)
     judged = identify_language(_set_apart(docs), fit_language_model(docs.where(F.col("lang").isNotNull())))
     kept = judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
     return _as_before(kept.withColumn("lang", F.coalesce("lang", "lang_pred")), docs)
@@ -48,6 +49,7 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 def one_of_each_class(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the first document of each class of near copies, and one of
     repeated rows."""
+    small_batches(spark)
     copies = similarity_classes(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
@@ -55,6 +57,7 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents of which nothing
     is left go, untouched ones keep their text as it is."""
+    small_batches(spark)
     cut = remove_repeats(_set_apart(docs)).where((F.col("n_removed") < F.col("n_words")) | (F.col("n_removed") == 0))
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
     return _as_before(cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)), docs)
@@ -62,6 +65,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: st
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat and leave out documents so that sources reach their weights."""
+    small_batches(spark)
     sized = _set_apart(docs).withColumns({"_size": word_count(F.col("text")), "_sources": F.array("source")})
     sizes = {r[0]: int(r[1]) for r in sized.groupBy("source").agg(F.sum("_size")).collect()}
     mixed = mix_sources(sized, weighted_targets(sizes), "_size", "_sources", "doc_id")
@@ -70,6 +74,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of all documents, placed in sequences of 4,096."""
+    small_batches(spark)
     return pack_documents(docs, read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
 
 
