@@ -1,6 +1,7 @@
 import os
 import sys
 import tempfile
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -40,3 +41,14 @@ def duck001(sf001):
     from tests.oracle import duck
 
     return duck(sf001)
+
+
+@pytest.fixture
+def stored(spark, tmp_path):
+    """A folder with 200 made-up news messages of two 2-second batches."""
+    from trendlink.sources.schemas import STREAM_RECORDS
+
+    start = datetime(2024, 5, 6, 8)
+    rows = [(None, bytearray(f"alpha beta{n % 3} gamma{n % 5}".encode()), "news", n % 2, n, start + timedelta(seconds=n % 4), 0) for n in range(200)]
+    spark.createDataFrame(rows, STREAM_RECORDS).write.parquet(f"{tmp_path}/in/stream_records.parquet")
+    return f"{tmp_path}/in"

@@ -59,7 +59,8 @@ def _append_new(rows: DataFrame, path: str, schema: T.StructType, part_cols: lis
         touched = rows.select(*part_cols).distinct()
         seen = old.join(touched, part_cols, "left_semi").select(*RECORD_KEY)
         rows = rows.join(seen, RECORD_KEY, "left_anti")
-    rows.select(*[f.name for f in schema.fields]).write.mode("append") \
+    # Rows of one partition are brought together, or every task would write a file of its own into each.
+    rows.select(*[f.name for f in schema.fields]).hint("rebalance", *part_cols).write.mode("append") \
         .partitionBy(*part_cols).parquet(path)
 
 
