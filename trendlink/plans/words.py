@@ -26,6 +26,7 @@ TWEETS = ("tweets",)
 NEWS_AND_TWEETS = ("news", "tweets")
 TREND_K = 10
 BATCH_SECONDS = 2
+BIGRAM_TASK_BYTES = 8 << 20    # text whose word pairs one task counts
 
 
 def payload_text(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,7 +177,11 @@ def bigram_trend(spark: SparkSession, base_dir: str) -> DataFrame:
         F.zip_with(w, F.slice(w, 2, F.greatest(F.size(w), F.lit(1))),
                    lambda a, b: F.when(b.isNotNull(), F.concat(a, F.lit(" "), b))),
         lambda p: p.isNotNull())
-    grams = recs.select("batch_id", F.explode(pairs).alias("bigram"))
+    # Most pairs of a batch are unlike, so tasks that read messages would hold nearly all of theirs to sum
+    # them up. They are dealt out first, to so many tasks that each has few however large the table is.
+    size = recs.agg(F.sum(F.octet_length("value"))).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-size // BIGRAM_TASK_BYTES))
+    grams = recs.select("batch_id", F.explode(pairs).alias("bigram")).repartition(tasks, "batch_id", "bigram")
     counts = grams.groupBy("batch_id", "bigram").agg(F.count(F.lit(1)).alias("n"))
     return _batch_top_k(counts, TREND_K, tie="bigram").select(
         "batch_id", F.col("rank").cast("int").alias("rank"), "bigram", "n")
