@@ -37,7 +37,7 @@ def trend_related_words(spark: SparkSession, base_dir: str) -> DataFrame:
     trend table the 10 words most tied to it in the news."""
     searched = trend_cells(spark, base_dir).where(F.col("table_name") == "newsTrendWords").select(decode_utf8("row_key").alias("word"))
     news = distinct_records(select_topics(stream_records(spark, base_dir), ["news"]), ["value"])
-    return tied_words(news.select("partition", "offset", ascii_words_of_bytes("value").alias("words")), searched, ["partition", "offset"])
+    return tied_words(news.select(ascii_words_of_bytes("value").alias("words")), searched)
 
 
 def starts(ranked: DataFrame, quiet: int = QUIET_BATCHES) -> DataFrame:
