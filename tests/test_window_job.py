@@ -2,8 +2,9 @@
 
 from datetime import datetime, timedelta
 
+from trendlink.plans import windows
 from trendlink.plans.windows import event_time_window_trend
-from trendlink.sources.schemas import STREAM_RECORDS
+from trendlink.sources.schemas import RECORD_ARRIVALS, STREAM_RECORDS
 from trendlink.sources.stream import RecordSource
 from trendlink.streaming.window_job import read_window_trend, start_window_trend_job
 
@@ -27,3 +28,14 @@ def test_late_records_are_dropped_and_timely_ones_kept(spark, tmp_path):
 def test_stored_tweets_are_ranked_as_a_stream(spark, sf001):
     rows = event_time_window_trend(spark, sf001, pieces=2).collect()
     assert rows and len({(r.window_start, r.rank) for r in rows}) == len(rows) and max(r.rank for r in rows) == 10
+
+
+def test_tasks_share_the_records_of_a_piece(spark, tmp_path, monkeypatch):
+    rows = [(None, bytearray(b"alpha beta"), "tweets", 0, n, START + timedelta(seconds=n), 0) for n in range(40)]
+    spark.createDataFrame(rows, STREAM_RECORDS).repartition(4).write.parquet(f"{tmp_path}/in/stream_records.parquet")
+    arrivals = [(*row[2:5], row[5]) for row in rows]
+    spark.createDataFrame(arrivals, RECORD_ARRIVALS).write.parquet(f"{tmp_path}/in/record_arrivals.parquet")
+    monkeypatch.setattr(windows, "scratch_path", lambda spark, purpose: f"{tmp_path}/scratch")
+    found = [(r.rank, r.word, r.n) for r in event_time_window_trend(spark, f"{tmp_path}/in", pieces=1).collect()]
+    assert sorted(found) == [(1, "alpha", 40), (2, "beta", 40)]
+    assert len(list((tmp_path / "scratch/pieces/piece=0").glob("*.parquet"))) == 4

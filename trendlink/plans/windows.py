@@ -219,7 +219,8 @@ def event_time_window_trend(spark: SparkSession, base_dir: str, delay_seconds: i
     ahead = F.unix_micros("timestamp") - F.unix_micros("arrival_time") > F.lit(delay_seconds * 1_000_000)
     time = F.when(ahead, F.col("arrival_time")).otherwise(F.col("timestamp"))
     (tweets.join(arrivals, RECORD_KEY).withColumns({"timestamp": time, "piece": piece.cast("int")})
-     .select("piece", *[f.name for f in STREAM_RECORDS]).repartition("piece").write.partitionBy("piece").parquet(f"{scratch}/pieces"))
+     # Every task writes its share of each piece, so that triggers read many files at once.
+     .select("piece", *[f.name for f in STREAM_RECORDS]).write.partitionBy("piece").parquet(f"{scratch}/pieces"))
     stored = spark.read.schema(StructType([*STREAM_RECORDS.fields, StructField("piece", IntegerType())])).parquet(f"{scratch}/pieces")
     for number in range(pieces):
         stored.where(F.col("piece") == number).drop("piece").write.mode("append").parquet(f"{scratch}/landed")
